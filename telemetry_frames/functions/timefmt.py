@@ -42,9 +42,14 @@ def epoch_micros(ts) -> Column:
     return F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
 
 
+def floor_div(c: Column, n: int) -> Column:
+    """Exact floor division of a long Column by a positive integer."""
+    return ((c - F.pmod(c, F.lit(n))) / F.lit(n)).cast("long")
+
+
 def bucket_index(ts, step_micros: int) -> Column:
     """Index k of the bucket ``[k*step, (k+1)*step)`` from the epoch holding ``ts``."""
-    return F.floor(epoch_micros(ts) / F.lit(step_micros)).cast("long")
+    return floor_div(epoch_micros(ts), step_micros)
 
 
 def bucket_end(index, step_micros: int) -> Column:
@@ -55,7 +60,7 @@ def bucket_end(index, step_micros: int) -> Column:
 
 def utc_date(ts) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(epoch_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(floor_div(epoch_micros(ts), MICROS_PER_DAY).cast("int"))
 
 
 def seconds_between(later, earlier) -> Column:
@@ -64,4 +69,4 @@ def seconds_between(later, earlier) -> Column:
 
 
 def epoch_millis(ts) -> Column:
-    return F.floor(epoch_micros(ts) / F.lit(1000)).cast("long")
+    return floor_div(epoch_micros(ts), 1000)

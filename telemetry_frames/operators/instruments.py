@@ -20,7 +20,7 @@ from telemetry_frames.operators.quantiles import approx_quantiles, exact_quantil
 from telemetry_frames.schema import LABELS, QUANTILES
 
 SERIES = ("emitter_id", "raw_name")
-QUANTILE_SPEC = [(float(q), name) for q, name in QUANTILES]
+QUANTILE_SPEC = list(QUANTILES)
 # Timer durations are nanoseconds; summaries report seconds.
 NANOS_PER_SECOND = 1e9
 
@@ -141,3 +141,36 @@ def export_instruments(rd: DataFrame) -> DataFrame:
     return out.select("emitter_id", "source_name", "family", "type",
                       F.col("_s.name").alias("name"), F.col("_s.labels").cast(LABELS).alias("labels"),
                       F.col("_s.value").alias("value"))
+
+
+def reading_partials(obs: DataFrame) -> DataFrame:
+    """Mergeable partial readings: per instrument (and per distinct value for summaries).
+
+    ``n`` rows, ``s`` sum, ``latest`` ``(ts, seq, value)`` and ``max_ts``. Partials
+    of several batches merge by summing and taking the latest again, so a
+    stream keeps these instead of raw observations to compute exact readings.
+    """
+    v = F.when(F.col("kind").isin("histogram", "timer"), F.col("value"))
+    return obs.withColumn("v", v).groupBy("emitter_id", "raw_name", "kind", "v").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("value").alias("s"),
+        F.max_by(F.struct("ts", "seq", "value"), F.struct("ts", "seq")).alias("latest"),
+        F.max("ts").alias("max_ts"),
+    )
+
+
+def readings_from_partials(parts: DataFrame) -> DataFrame:
+    """The readings table (without ``snapshot_ts``) from merged or unmerged partials."""
+    keys = [*SERIES, "kind"]
+    latest = F.max_by(F.col("latest.value"), F.struct(F.col("latest.ts"), F.col("latest.seq")))
+    scalar = (parts.filter(F.col("kind").isin("counter", "meter", "gauge")).groupBy(*keys)
+              .agg(F.sum("n").alias("count"),
+                   F.when(F.col("kind") == "gauge", latest).otherwise(F.sum("s")).alias("value"))
+              .withColumn("quantiles", F.lit(None).cast("array<struct<q:string,value:double>>")))
+    rows = parts.filter(F.col("kind").isin("histogram", "timer")).withColumn(
+        "value", F.when(F.col("kind") == "timer", F.col("v") / F.lit(NANOS_PER_SECOND)).otherwise(F.col("v")))
+    summ = exact_quantiles(rows, keys, "value", QUANTILE_SPEC, weight="n")
+    quant = summ.select(*keys, "count", F.lit(None).cast("double").alias("value"),
+                        F.array(*[F.struct(F.lit(q).alias("q"), F.col(name).alias("value"))
+                                  for q, name in QUANTILES]).alias("quantiles"))
+    return scalar.unionByName(quant)

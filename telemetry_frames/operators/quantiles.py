@@ -22,25 +22,38 @@ series may hold a large share of all rows. Instead the exact version
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def quantile_index(q: float, n: Column) -> Column:
-    """Zero-based index ``min(floor(q*n), n-1)`` of quantile ``q`` among ``n`` sorted values."""
-    return F.least(F.floor(F.lit(q) * n).cast("long"), n - 1)
+def quantile_index(q, n: Column) -> Column:
+    """Zero-based index ``min(floor(q*n), n-1)`` of quantile ``q`` among ``n`` sorted values.
+
+    ``q`` is taken as an exact decimal fraction and the floor is integer
+    division, so no rounding of ``q*n`` can move the index.
+    """
+    frac = Fraction(str(q))
+    scaled = n.cast("long") * F.lit(frac.numerator)
+    idx = ((scaled - F.pmod(scaled, F.lit(frac.denominator))) / F.lit(frac.denominator)).cast("long")
+    return F.least(idx, n.cast("long") - 1)
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                    quantiles: Sequence[tuple[float, str]], partitions: int | None = None,
-                    count_col: str = "count") -> DataFrame:
-    """One row per key with ``count_col`` and one column per ``(q, name)`` in ``quantiles``."""
+                    quantiles: Sequence[tuple[str, str]], partitions: int | None = None,
+                    count_col: str = "count", weight: str | None = None) -> DataFrame:
+    """One row per key with ``count_col`` and one column per ``(q, name)`` in ``quantiles``.
+
+    With ``weight``, each input row stands for that many observations of its
+    value (pre-aggregated counts, as kept by the streaming report).
+    """
     keys = list(keys)
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    count = F.sum(weight).cast("long") if weight else F.count(F.lit(1))
+    counted = df.groupBy(*keys, value).agg(count.alias("_c"))
     ranged = counted.repartitionByRange(partitions, *[F.col(k) for k in keys], F.col(value)) \
         .withColumn("_p", F.spark_partition_id())
     slice_w = Window.partitionBy("_p", *keys).orderBy(value)
@@ -63,13 +76,13 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                     quantiles: Sequence[tuple[float, str]], accuracy: int = 10_000,
+                     quantiles: Sequence[tuple[str, str]], accuracy: int = 10_000,
                      count_col: str = "count") -> DataFrame:
     """``percentile_approx`` per key: rank error at most ``n / accuracy``; count exact.
 
     The sketch aggregate merges partial states, so hot keys are combined map-side.
     """
-    qs = F.array(*[F.lit(q) for q, _ in quantiles])
+    qs = F.array(*[F.lit(float(q)) for q, _ in quantiles])
     agg = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col),
                                 F.percentile_approx(value, qs, accuracy).alias("_qs"))
     return agg.select(*keys, count_col, *[F.col("_qs")[i].alias(name) for i, (_, name) in enumerate(quantiles)])

@@ -14,33 +14,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetry_frames.functions.timefmt import MICROS_PER_DAY, bucket_end, bucket_index
+from telemetry_frames.functions.timefmt import MICROS_PER_DAY, bucket_end, bucket_index, floor_div
 
 SERIES = ("emitter_id", "raw_name", "kind")
 
 
-def cumulative_on_grid(obs: DataFrame, step_micros: int, kinds=("counter", "meter", "gauge")) -> DataFrame:
-    """Value of each instrument at the end of every bucket from its first to its emitter's last.
+def bucket_aggregates(obs: DataFrame, step_micros: int) -> DataFrame:
+    """Per ``(instrument, bucket k)``: sum, latest ``(ts, seq, value)``, and the bucket's row count.
 
-    Counters and meters: sum of values with ``ts`` before the bucket end.
-    Gauges: value of the latest such row (greatest ``ts``, then ``seq``).
+    Partial results of the same bucket (from several batches) merge with
+    :func:`merge_buckets`, so this is also the state of the streaming version.
     """
-    last = obs.groupBy("emitter_id").agg(F.max(bucket_index("ts", step_micros)).alias("_last_k"))
-    rows = obs.filter(F.col("kind").isin(*kinds)).withColumn("_k", bucket_index("ts", step_micros))
-    per_bucket = rows.groupBy(*SERIES, "_k").agg(
-        F.sum("value").alias("_sum"),
-        F.max_by("value", F.struct("ts", "seq")).alias("_latest"),
+    return obs.withColumn("k", bucket_index("ts", step_micros)).groupBy(*SERIES, "k").agg(
+        F.sum("value").alias("s"),
+        F.max_by(F.struct("ts", "seq", "value"), F.struct("ts", "seq")).alias("latest"),
+    )
+
+
+def merge_buckets(parts: DataFrame) -> DataFrame:
+    """Merge partial bucket aggregates of the same ``(instrument, k)``."""
+    return parts.groupBy(*SERIES, "k").agg(
+        F.sum("s").alias("s"),
+        F.max_by("latest", F.struct(F.col("latest.ts"), F.col("latest.seq"))).alias("latest"),
     )
-    w = Window.partitionBy(*SERIES).orderBy("_k")
-    running = per_bucket.withColumn(
+
+
+def expand_buckets(buckets: DataFrame, step_micros: int, kinds=("counter", "meter", "gauge")) -> DataFrame:
+    """Grid rows from merged buckets: each instrument from its first bucket to its emitter's last.
+
+    ``buckets`` holds every kind, so the emitter's last bucket counts all of them.
+    Counters and meters carry the running sum, gauges the latest value.
+    """
+    last = buckets.groupBy("emitter_id").agg(F.max("k").alias("_last_k"))
+    rows = buckets.filter(F.col("kind").isin(*kinds))
+    w = Window.partitionBy(*SERIES).orderBy("k")
+    running = rows.withColumn(
         "_value",
-        F.when(F.col("kind") == "gauge", F.col("_latest"))
-        .otherwise(F.sum("_sum").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))),
-    ).withColumn("_next_k", F.lead("_k").over(w))
+        F.when(F.col("kind") == "gauge", F.col("latest.value"))
+        .otherwise(F.sum("s").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))),
+    ).withColumn("_next_k", F.lead("k").over(w))
     spread = running.join(last, "emitter_id").withColumn(
         "_until", F.coalesce(F.col("_next_k") - 1, F.col("_last_k")))
-    out = spread.select(*SERIES, F.explode(F.sequence(F.col("_k"), F.col("_until"))).alias("_g"), "_value")
-    return out.select(*SERIES, bucket_end("_g", step_micros).alias("snapshot_ts"), F.col("_value").alias("value"))
+    out = spread.select(*SERIES, F.explode(F.sequence(F.col("k"), F.col("_until"))).alias("_g"), "_value")
+    return out.select(*SERIES, F.col("_g").alias("k"), bucket_end("_g", step_micros).alias("snapshot_ts"),
+                      F.col("_value").alias("value"))
+
+
+def cumulative_on_grid(obs: DataFrame, step_micros: int, kinds=("counter", "meter", "gauge")) -> DataFrame:
+    """Value of each instrument at the end of every bucket from its first to its emitter's last.
+
+    Counters and meters: sum of values with ``ts`` before the bucket end.
+    Gauges: value of the latest such row (greatest ``ts``, then ``seq``).
+    """
+    grid = expand_buckets(bucket_aggregates(obs, step_micros), step_micros, kinds)
+    return grid.drop("k")
 
 
 def periodic_snapshots(obs: DataFrame, period_micros: int = 10_000_000) -> DataFrame:
@@ -67,10 +94,9 @@ def latest_dump_by_hour(dumps: DataFrame) -> DataFrame:
     per_dump = dumps.groupBy("emitter_id", "snapshot_ts").agg(F.count(F.lit(1)).alias("n_values"))
     w = Window.partitionBy("emitter_id").orderBy("snapshot_ts")
     us = F.unix_micros("snapshot_ts")
-    first_boundary = F.floor((us + F.lit(HOUR_MICROS - 1)) / F.lit(HOUR_MICROS)).cast("long")
+    first_boundary = floor_div(us + F.lit(HOUR_MICROS - 1), HOUR_MICROS)
     nxt = F.lead(us).over(w)
-    last_boundary = F.when(nxt.isNull(), F.floor(us / F.lit(HOUR_MICROS))) \
-        .otherwise(F.floor((nxt - 1) / F.lit(HOUR_MICROS))).cast("long")
+    last_boundary = F.when(nxt.isNull(), floor_div(us, HOUR_MICROS)).otherwise(floor_div(nxt - 1, HOUR_MICROS))
     spans = per_dump.select("emitter_id", "snapshot_ts", "n_values",
                             first_boundary.alias("_from"), last_boundary.alias("_to"))
     spans = spans.filter(F.col("_from") <= F.col("_to"))

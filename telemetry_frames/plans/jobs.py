@@ -46,7 +46,7 @@ def _clean(t: Tables) -> DataFrame:
 
 
 def _report(t: Tables) -> ReportInputs:
-    return ReportInputs(t.emitters, t.observations, t.mbeans, t.sink_properties, t.jmx_configs)
+    return ReportInputs.from_tables(t.emitters, t.observations, t.mbeans, t.sink_properties, t.jmx_configs)
 
 
 def _exported(t: Tables) -> DataFrame:

@@ -133,21 +133,34 @@ def jmx_samples(dumps: DataFrame, settings: DataFrame, jmx_configs: DataFrame, s
 
 
 class ReportInputs:
-    """Shared intermediate frames of one report over a set of tables."""
+    """Shared intermediate frames of one report.
 
-    def __init__(self, emitters: DataFrame, observations: DataFrame, mbeans: DataFrame,
-                 sink_properties: DataFrame, jmx_configs: DataFrame):
-        self.raw_emitters = emitters
+    Built from raw tables with :meth:`from_tables`, or by a stream from its
+    state tables: per-instrument readings, typed dumps and snapshot times.
+    """
+
+    def __init__(self, emitters: DataFrame, sink_properties: DataFrame, jmx_configs: DataFrame,
+                 readings: DataFrame, dumps: DataFrame, snapshots: DataFrame, activity: tuple = ()):
         self.sink_properties = sink_properties
         self.jmx_configs = jmx_configs
-        self.clean_obs = ingest_observations(observations).clean
-        self.dumps = ingest_mbean_dumps(mbeans).clean
-        self.emitters = all_emitters(emitters, observations, mbeans)
+        self.dumps = dumps
+        self.snapshots = snapshots
+        self._readings = readings
+        self.emitters = all_emitters(emitters, *activity)
         self.settings = settings_by_emitter(self.emitters, sink_properties)
-        self.snapshots = snapshot_times(self.clean_obs, self.dumps)
+
+    @classmethod
+    def from_tables(cls, emitters: DataFrame, observations: DataFrame, mbeans: DataFrame,
+                    sink_properties: DataFrame, jmx_configs: DataFrame) -> "ReportInputs":
+        clean = ingest_observations(observations).clean
+        dumps = ingest_mbean_dumps(mbeans).clean
+        inputs = cls(emitters, sink_properties, jmx_configs, readings(clean), dumps,
+                     snapshot_times(clean, dumps), (observations, mbeans))
+        inputs.clean_obs = clean
+        return inputs
 
     def readings(self) -> DataFrame:
-        return readings(self.clean_obs)
+        return self._readings
 
     def exported(self, filtered: bool = False) -> DataFrame:
         rd = self.readings()
@@ -171,9 +184,11 @@ class ReportInputs:
         """Addressed, deduplicated samples of the whole report."""
         deduped = dedupe_families(self.combined(filtered=True))
         addr = self.addresses()
-        return deduped.join(addr, "emitter_id").select(
-            "emitter_id", "role", "job", "group_key", "collector", "source_name", "family", "type", "help",
-            "name", "labels", "value", "timestamp_ms")
+        return deduped.join(addr, "emitter_id").select(*SNAPSHOT_COLUMNS)
+
+
+SNAPSHOT_COLUMNS = ("emitter_id", "role", "job", "group_key", "collector", "source_name", "family", "type", "help",
+                    "name", "labels", "value", "timestamp_ms")
 
 
 # --- the minimum report: counters only, no property settings ---------------------------
