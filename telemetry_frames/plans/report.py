@@ -21,7 +21,8 @@ from telemetry_frames.functions.names import full_match, rename, sanitize_name
 from telemetry_frames.functions.timefmt import epoch_millis
 from telemetry_frames.operators import identity
 from telemetry_frames.operators.families import combine_collectors, dedupe_families
-from telemetry_frames.operators.instruments import export_instruments, readings
+from telemetry_frames import storage
+from telemetry_frames.operators.instruments import export_instruments, reading_partials, readings_from_partials
 from telemetry_frames.operators.jmx import apply_lowercasing, export_mbeans, latest_dump, whitelist_matches
 from telemetry_frames.schema import COLLECTED_COLUMNS, DEFAULT_HELP, LABELS, SAMPLE_COLUMNS
 from telemetry_frames.sources.config import emitter_settings, parse_jmx_configs
@@ -140,24 +141,37 @@ class ReportInputs:
     """
 
     def __init__(self, emitters: DataFrame, sink_properties: DataFrame, jmx_configs: DataFrame,
-                 readings: DataFrame, dumps: DataFrame, snapshots: DataFrame, activity: tuple = ()):
+                 readings: DataFrame, dumps: DataFrame, snapshots: DataFrame, activity: tuple = (),
+                 materialize: bool = False):
         self.sink_properties = sink_properties
         self.jmx_configs = jmx_configs
         self.dumps = dumps
         self.snapshots = snapshots
         self._readings = readings
         self.emitters = all_emitters(emitters, *activity)
-        self.settings = settings_by_emitter(self.emitters, sink_properties)
+        settings = settings_by_emitter(self.emitters, sink_properties)
+        # One row per process, read by every branch of the report.
+        self.settings = storage.materialize(settings) if materialize else settings
 
     @classmethod
     def from_tables(cls, emitters: DataFrame, observations: DataFrame, mbeans: DataFrame,
                     sink_properties: DataFrame, jmx_configs: DataFrame) -> "ReportInputs":
+        """Report inputs from raw tables, with the shared intermediates computed once.
+
+        Observations are reduced to mergeable reading partials (one row per
+        instrument, or per distinct value for summaries) and dumps to each
+        emitter's latest one; both are materialized, so the readings, the
+        snapshot times and the identity lookups read small stored tables
+        instead of re-running ingestion in every branch.
+        """
         clean = ingest_observations(observations).clean
-        dumps = ingest_mbean_dumps(mbeans).clean
-        inputs = cls(emitters, sink_properties, jmx_configs, readings(clean), dumps,
-                     snapshot_times(clean, dumps), (observations, mbeans))
-        inputs.clean_obs = clean
-        return inputs
+        parts = storage.materialize(reading_partials(clean))
+        dumps = storage.materialize(latest_dump(ingest_mbean_dumps(mbeans).clean))
+        times = (parts.groupBy("emitter_id").agg(F.max("max_ts").alias("_t"))
+                 .unionByName(dumps.groupBy("emitter_id").agg(F.max("snapshot_ts").alias("_t")))
+                 .groupBy("emitter_id").agg(F.max("_t").alias("snapshot_ts")))
+        return cls(emitters, sink_properties, jmx_configs, readings_from_partials(parts), dumps, times,
+                   (parts, dumps), materialize=True)
 
     def readings(self) -> DataFrame:
         return self._readings

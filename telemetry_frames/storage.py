@@ -117,3 +117,13 @@ def overwrite(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and continue from the stored copy.
+
+    Cuts the lineage of an intermediate used by several branches of one job,
+    so it is computed once; the stored copy survives lost executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
