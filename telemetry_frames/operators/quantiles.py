@@ -56,15 +56,20 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     counted = df.groupBy(*keys, value).agg(count.alias("_c"))
     ranged = counted.repartitionByRange(partitions, *[F.col(k) for k in keys], F.col(value)) \
         .withColumn("_p", F.spark_partition_id())
-    slice_w = Window.partitionBy("_p", *keys).orderBy(value)
-    ranked = ranged.withColumn(
-        "_hi_local", F.sum("_c").over(slice_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    slices = ranged.groupBy("_p", *keys).agg(F.sum("_c").alias("_slice"))
+    slice_w = Window.partitionBy("_p", *keys)
+    # Both windows share one clustering on (partition, series): one exchange and sort.
+    ranked = (ranged
+              .withColumn("_hi_local", F.sum("_c").over(
+                  slice_w.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+              .withColumn("_slice", F.sum("_c").over(slice_w)))
+    # Already clustered on (partition, series), so this aggregation adds no shuffle.
+    slices = ranked.groupBy("_p", *keys).agg(F.max("_slice").alias("_slice"))
     order_w = Window.partitionBy(*keys).orderBy("_p")
     slices = (slices
               .withColumn("_off", F.sum("_slice").over(order_w.rowsBetween(Window.unboundedPreceding, -1)))
               .withColumn("_n", F.sum("_slice").over(Window.partitionBy(*keys)))
-              .fillna(0, subset=["_off"]))
+              .fillna(0, subset=["_off"])
+              .drop("_slice"))
     joined = ranked.join(slices, ["_p", *keys])
     hi = F.col("_off") + F.col("_hi_local")
     lo = hi - F.col("_c")

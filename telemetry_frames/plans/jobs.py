@@ -373,7 +373,7 @@ def report_snapshot(spark, tables_dir):
 
 def render_payloads(spark, tables_dir):
     """Exposition bodies per emitter, written as one text file per push."""
-    rendered = gateway.render_payloads(report_snapshot_frame(spark, tables_dir))
+    rendered = gateway.render_payloads(storage.materialize(report_snapshot_frame(spark, tables_dir)))
     n_refused = rendered.refused.count()
     if n_refused:
         log.warning("%d emitters refused: a sample carries one label name twice", n_refused)
@@ -402,7 +402,8 @@ def group_inventory(spark, tables_dir):
 def upsert_published_series(spark, tables_dir):
     """Merge the report into the published-series table and publish the result atomically."""
     t = Tables(spark, tables_dir)
-    merged = gateway.upsert_published_series(t.published_series, report_snapshot_frame(spark, tables_dir), PUSHED_AT)
+    snapshot = storage.materialize(report_snapshot_frame(spark, tables_dir))
+    merged = gateway.upsert_published_series(t.published_series, snapshot, PUSHED_AT)
     table = storage.output_dir(spark, tables_dir, "published_series")
     version = storage.publish(merged, table)
     return spark.read.parquet(version).select(*gateway.PUBLISHED_COLUMNS)

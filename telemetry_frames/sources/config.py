@@ -143,6 +143,11 @@ def validate_sink_options(options: DataFrame) -> DataFrame:
 
 
 def validate_wide(wide: DataFrame) -> DataFrame:
+    return with_checks(wide).select("app_id", "role", "errors", "valid")
+
+
+def with_checks(wide: DataFrame) -> DataFrame:
+    """The wide option table plus ``errors`` (failed rules, ascending) and ``valid``."""
     period, unit_up, _ = _period_parts(wide)
     unit_ok = unit_up.isin(*UNIT_MILLIS)
     period_ok = period.isNotNull()
@@ -167,8 +172,7 @@ def validate_wide(wide: DataFrame) -> DataFrame:
         ("unit_invalid", ~unit_ok),
     ]
     errors = F.filter(F.array(*[F.when(cond, F.lit(code)) for code, cond in rules]), lambda x: x.isNotNull())
-    return wide.select("app_id", "role", F.array_sort(errors).alias("errors")) \
-        .withColumn("valid", F.size("errors") == 0)
+    return wide.withColumn("errors", F.array_sort(errors)).withColumn("valid", F.size("errors") == 0)
 
 
 def _bool(c: Column, default: str) -> Column:
@@ -206,11 +210,7 @@ SETTINGS_NAMES = ("period_ms", "push_url", "enable_timestamp", "capture_regex",
 
 
 def _valid_wide(sink_properties: DataFrame) -> DataFrame:
-    wide = option_table(resolve_sink_options(sink_properties))
-    checks = validate_wide(wide)
-    return wide.join(checks.select("app_id", "role", "valid"),
-                     [wide.app_id.eqNullSafe(checks.app_id), wide.role == checks.role]) \
-        .select(wide["*"], checks["valid"])
+    return with_checks(option_table(resolve_sink_options(sink_properties))).drop("errors")
 
 
 def sink_settings(sink_properties: DataFrame) -> DataFrame:

@@ -1,15 +1,15 @@
 """Cleaning raw observations and JMX dumps into typed tables.
 
-Both steps are one hash aggregation on the record identity, so redeliveries
-are removed with map-side combining and no sort of whole groups; quarantined
-rows are split off with a reason instead of being dropped silently.
+Both steps group on the record identity (one observation, one dump value), so
+no group is larger than the copies of one record; quarantined rows are split
+off with a reason instead of being dropped silently.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetry_frames.functions.timefmt import utc_date
@@ -34,20 +34,14 @@ def first_deliveries(observations: DataFrame) -> DataFrame:
     """One row per ``(emitter_id, seq)``: the earliest delivery.
 
     Ties on ``received_at`` go to the greatest value (nulls last), then the
-    greatest raw name. Done as one ``max_by`` aggregation, which combines map-side.
+    greatest raw name. A ranking window clustered on the observation identity:
+    one shuffle and one sort, and a partition holds the copies of one
+    observation only, so a process with many rows spreads over all tasks.
     """
-    cols = [c for c in OBSERVATION_COLUMNS if c not in ("emitter_id", "seq")]
-    rank = F.struct(
-        (-F.unix_micros("received_at")).alias("r"),
-        F.col("value").isNotNull().alias("has_value"),
-        F.col("value").alias("v"),
-        F.col("raw_name").alias("n"),
-    )
-    row = F.struct(*[F.col(c) for c in cols])
-    kept = (observations.groupBy("emitter_id", "seq")
-            .agg(F.max_by(row, rank).alias("_row")))
-    return kept.select("emitter_id", *[F.col("_row")[c].alias(c) for c in cols], "seq") \
-        .select(*OBSERVATION_COLUMNS)
+    w = Window.partitionBy("emitter_id", "seq").orderBy(
+        F.col("received_at").asc(), F.col("value").desc_nulls_last(), F.col("raw_name").desc())
+    return (observations.withColumn("_rank", F.row_number().over(w))
+            .filter(F.col("_rank") == 1).select(*OBSERVATION_COLUMNS))
 
 
 def observation_problem() -> F.Column:
