@@ -89,7 +89,7 @@ def select_names(df: DataFrame, names: DataFrame | Sequence[str] | None) -> Data
         wanted = names.select(F.col(col).alias("name")).filter(F.col("name").isNotNull()).distinct()
         if wanted.isEmpty():
             return dedupe_families(df)
-        return dedupe_families(df.join(wanted, "name", "left_semi"))
+        return dedupe_families(df.join(wanted, "name", "left_semi").select(*df.columns))
     names = list(names)
     if not names:
         return dedupe_families(df)

@@ -167,8 +167,9 @@ class ReportInputs:
         clean = ingest_observations(observations).clean
         parts = storage.materialize(reading_partials(clean))
         dumps = storage.materialize(latest_dump(ingest_mbean_dumps(mbeans).clean))
+        # The latest dump time counts every dumped row, numeric or not.
         times = (parts.groupBy("emitter_id").agg(F.max("max_ts").alias("_t"))
-                 .unionByName(dumps.groupBy("emitter_id").agg(F.max("snapshot_ts").alias("_t")))
+                 .unionByName(mbeans.groupBy("emitter_id").agg(F.max("snapshot_ts").alias("_t")))
                  .groupBy("emitter_id").agg(F.max("_t").alias("snapshot_ts")))
         return cls(emitters, sink_properties, jmx_configs, readings_from_partials(parts), dumps, times,
                    (parts, dumps), materialize=True)
