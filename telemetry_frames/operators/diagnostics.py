@@ -65,8 +65,10 @@ def series_count_approx(observations: DataFrame, jobs: DataFrame, rsd: float = 0
     from the distinct ``(job, raw_name)`` pairs of those jobs only, so small
     counts are never off by a collision.
     """
-    tagged = observations.select("emitter_id", "raw_name").join(jobs.select("emitter_id", "job"), "emitter_id",
-                                                                 "left") \
+    # Series first: a map-side combined aggregation, so a process with many rows
+    # is reduced before any shuffle, and only series-level rows meet the jobs table.
+    series = observations.groupBy("emitter_id", "raw_name").agg(F.count(F.lit(1)).alias("_rows"))
+    tagged = series.join(jobs.select("emitter_id", "job"), "emitter_id", "left") \
         .withColumn("job", F.coalesce("job", F.lit("unknown")))
     est = tagged.groupBy("job").agg(F.approx_count_distinct("raw_name", rsd).alias("_est"),
                                     F.countDistinct("emitter_id").alias("n_emitters"))

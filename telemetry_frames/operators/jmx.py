@@ -17,9 +17,13 @@ from telemetry_frames.schema import LABELS
 
 
 def latest_dump(dumps: DataFrame) -> DataFrame:
-    """Rows of each emitter's latest dump (greatest ``snapshot_ts``)."""
-    last = dumps.groupBy("emitter_id").agg(F.max("snapshot_ts").alias("_last"))
-    return dumps.join(last, "emitter_id").filter(F.col("snapshot_ts") == F.col("_last")).drop("_last")
+    """Rows of each emitter's latest dump (greatest ``snapshot_ts``).
+
+    Joined on ``(emitter_id, snapshot_ts)``, so a process with many dumps is
+    spread over tasks by dump time; only one dump's rows share a key.
+    """
+    last = dumps.groupBy("emitter_id").agg(F.max("snapshot_ts").alias("snapshot_ts"))
+    return dumps.join(last, ["emitter_id", "snapshot_ts"]).select(*dumps.columns)
 
 
 def _unquote(c: Column) -> Column:

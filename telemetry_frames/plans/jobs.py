@@ -387,7 +387,7 @@ def push_to_gateway(spark, tables_dir):
     from telemetry_frames.sinks.push import gateway_url, push_requests
 
     r = _report(Tables(spark, tables_dir))
-    pushes = gateway.render_payloads(r.snapshot()).pushes.join(r.snapshots, "emitter_id")
+    pushes = gateway.render_payloads(storage.materialize(r.snapshot())).pushes.join(r.snapshots, "emitter_id")
     settings = r.settings.select("emitter_id", "push_url")
     reqs = push_requests(pushes, "", "snapshot_ts").join(settings, "emitter_id")
     gateway_url()  # the default address is valid

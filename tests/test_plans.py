@@ -32,3 +32,14 @@ def test_time_cut_applies_after_redelivery_removal(spark, sf001):
     plan = physical(jobs.readings_as_of(spark, sf001))
     scans = [line for line in plan.split("\n") if "Scan parquet" in line]
     assert scans and not any("LessThanOrEqual(ts" in s for s in scans)
+
+
+def test_redelivery_removal_limits_groups_before_the_shuffle(spark, sf001):
+    # Each map task keeps one row per observation, so a hot group of copies never reaches one task whole.
+    import re
+
+    plan = physical(jobs.counter_totals(spark, sf001))
+    parts = re.split(r"Exchange hashpartitioning\(emitter_id#\d+L, seq#\d+L", plan)
+    assert len(parts) == 2
+    below_exchange = parts[1].split("\n")[1]
+    assert "WindowGroupLimit" in below_exchange and "Partial" in below_exchange
