@@ -138,3 +138,20 @@ def labels_text(labels) -> Column:
 
 def labels_from_pairs(pairs: Sequence[tuple[str, str]]) -> Column:
     return literal_labels(pairs)
+
+
+def with_parsed_labels(df, column: str, on_error: str = "raise", output: str | None = None):
+    """Parse a ``k=v,...`` text column into labels (see :func:`parse_label_text`).
+
+    ``on_error='raise'`` fails the job on malformed text; ``'null'`` leaves null
+    labels. The result goes to ``output`` (default: the same column).
+    """
+    parsed = parse_label_text(F.col(column))
+    if on_error == "raise":
+        value = F.when(parsed["ok"], parsed["labels"]).otherwise(
+            F.raise_error(F.concat(F.lit("malformed labels text: "), F.coalesce(F.col(column), F.lit("")))))
+    elif on_error == "null":
+        value = parsed["labels"]
+    else:
+        raise ValueError("on_error must be 'raise' or 'null'")
+    return df.withColumn(output or column, value.cast(LABELS))

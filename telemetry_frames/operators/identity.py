@@ -116,3 +116,26 @@ def attach_identity(readings: DataFrame, emitters: DataFrame) -> DataFrame:
     """
     ident = emitters.select("emitter_id", "namespace", "app_id", "app_name", "executor_id")
     return readings.join(ident, "emitter_id", "left").withColumn("role", role())
+
+
+def with_group_key(df: DataFrame, labels=None, group_key=None) -> DataFrame:
+    """Add ``group_key``: the custom key when ``group_key`` is given (Column, column name
+    or literal pairs), otherwise the default key with ``labels`` merged in.
+
+    The frame needs ``app_id``, ``executor_id`` and, for the default key,
+    ``app_name`` and ``instance`` (see :func:`with_instance`).
+    """
+    from telemetry_frames.functions.labels import empty_labels, literal_labels
+
+    def as_col(v):
+        if v is None:
+            return empty_labels()
+        if isinstance(v, Column):
+            return v
+        if isinstance(v, str):
+            return F.col(v)
+        return literal_labels(list(v))
+
+    if group_key is not None:
+        return df.withColumn("group_key", custom_group_key(as_col(group_key)))
+    return df.withColumn("group_key", default_group_key(as_col(labels)))

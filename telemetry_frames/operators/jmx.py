@@ -30,13 +30,21 @@ def _unquote(c: Column) -> Column:
     return F.regexp_replace(c, r'\A"(.*)"\z', "$1")
 
 
-def export_mbeans(dumps: DataFrame, lowercase_names=False, lowercase_label_names=False) -> DataFrame:
+def export_mbeans(dumps: DataFrame, lowercase_names=False, lowercase_label_names=False,
+                  whitelist: list[str] | None = None) -> DataFrame:
     """Untyped samples from typed dump rows (see ``ingest_mbean_dumps``).
 
     Name: ``domain_<first property value>_<attribute>``, or ``domain_<attribute>``
     without properties, sanitised. Labels: the other properties in written
     order, names sanitised, values with one pair of surrounding quotes removed.
+    ``whitelist`` keeps only beans matching one of its object-name patterns
+    (empty or None: all beans).
     """
+    if whitelist:
+        spark = dumps.sparkSession
+        patterns = spark.createDataFrame([("", p) for p in whitelist], "config_path string, pattern string")
+        beans = dumps.select(F.lit("").alias("config_path"), "object_name", "domain", "properties").distinct()
+        dumps = dumps.join(whitelist_matches(beans, patterns).select("object_name"), "object_name", "left_semi")
     props = F.col("properties")
     first_value = F.when(F.size(props) > 0, F.concat(props[0]["value"], F.lit("_"))).otherwise(F.lit(""))
     raw = F.concat(F.col("domain"), F.lit("_"), first_value, F.col("attribute"))

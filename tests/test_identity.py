@@ -81,3 +81,26 @@ def test_hostname_instance_and_invalid_settings(spark):
     assert got[1][2] == [("role", "driver"), ("app_name", NAME), ("instance", "")]
     assert 2 not in got
     assert got[3] == ("unknown", "unknown", [("role", "unknown")])
+
+
+def test_group_key_helpers_on_a_plain_frame(spark):
+    df = emitters(spark, [(1, None, APP, NAME, "2", "h")])
+    df = identity.with_instance(df)
+    default = identity.with_group_key(df, labels=[("env", "prod")]).first().group_key
+    custom = identity.with_group_key(df, group_key=[("k", "v")]).first().group_key
+    assert as_pairs(default) == [("role", "executor"), ("app_name", NAME), ("instance", APP), ("number", "2"),
+                                 ("env", "prod")]
+    assert as_pairs(custom) == [("role", "executor"), ("number", "2"), ("k", "v")]
+
+
+def test_parsed_labels_raise_or_null(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    from telemetry_frames.functions.labels import with_parsed_labels
+
+    df = spark.createDataFrame([("a=1",), ("bad",)], "t string")
+    assert [as_pairs(r.t) for r in with_parsed_labels(df, "t", on_error="null").collect()] == [[("a", "1")], None]
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        with_parsed_labels(df, "t").collect()

@@ -64,3 +64,10 @@ def test_lowercasing_switches(spark):
     assert (r.family, r.name, r.source_name, as_pairs(r.labels)) == ("fam_a", "fam_a", "fam_a", [("Name", "V")])
     r = apply_lowercasing(df, F.lit(False), F.lit(True)).first()
     assert (r.family, as_pairs(r.labels)) == ("Fam_A", [("name", "V")])
+
+
+def test_export_with_a_literal_whitelist(spark):
+    raw = mbeans(spark, [(1, 0, "java.lang:type=Threading", "ThreadCount", "12"),
+                         (1, 0, "kafka.x:type=Y", "Lag", "3")])
+    out = export_mbeans(ingest_mbean_dumps(raw).clean, whitelist=["java.lang:*"])
+    assert [r.name for r in out.collect()] == ["java_lang_Threading_ThreadCount"]
