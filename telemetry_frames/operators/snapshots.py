@@ -104,3 +104,13 @@ def latest_dump_by_hour(dumps: DataFrame) -> DataFrame:
                        F.explode(F.sequence("_from", "_to")).alias("_h"))
     return out.select("emitter_id", F.timestamp_micros(F.col("_h") * F.lit(HOUR_MICROS)).alias("at"),
                       F.col("snapshot_ts").alias("dump_ts"), "n_values")
+
+
+def snapshots(obs: DataFrame, period: str | int | float = "10 seconds") -> DataFrame:
+    """Periodic snapshots with the period given as text (``'10 seconds'``) or seconds.
+
+    The period is checked before any job starts: under one second is an error.
+    """
+    from telemetry_frames.functions.timefmt import period_micros
+
+    return periodic_snapshots(obs, period_micros(period))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_frames.functions.labels import label, literal_labels
+from telemetry_frames.functions.labels import literal_labels
 from telemetry_frames.functions.names import full_match, rename, sanitize_name
 from telemetry_frames.functions.timefmt import epoch_millis
 from telemetry_frames.operators import identity
@@ -24,7 +24,7 @@ from telemetry_frames.operators.families import combine_collectors, dedupe_famil
 from telemetry_frames import storage
 from telemetry_frames.operators.instruments import export_instruments, reading_partials, readings_from_partials
 from telemetry_frames.operators.jmx import apply_lowercasing, export_mbeans, latest_dump, whitelist_matches
-from telemetry_frames.schema import COLLECTED_COLUMNS, DEFAULT_HELP, LABELS, SAMPLE_COLUMNS
+from telemetry_frames.schema import DEFAULT_HELP, LABELS
 from telemetry_frames.sources.config import emitter_settings, parse_jmx_configs
 from telemetry_frames.sources.ingest import ingest_mbean_dumps, ingest_observations
 
@@ -234,13 +234,78 @@ def report_counters(counters: DataFrame, emitters: DataFrame, pattern: str = MIN
         extra.alias("labels"), "value")
 
 
-def labelled(samples: DataFrame) -> DataFrame:
-    return samples.select(*SAMPLE_COLUMNS)
-
-
-def collected(samples: DataFrame) -> DataFrame:
-    return samples.select(*COLLECTED_COLUMNS)
-
-
-__all__ = ["ReportInputs", "report_counters", "addresses", "instrument_samples", "jmx_samples",
-           "filter_instruments", "all_emitters", "settings_by_emitter", "snapshot_times", "label"]
+# --- the report with keyword options ----------------------------------------------------
+
+# Keyword arguments of report() and the sink options they stand for.
+OPTION_KEYWORDS = {
+    "period": "period", "unit": "unit", "address": "pushgateway-address",
+    "protocol": "pushgateway-address-protocol", "enable_timestamp": "pushgateway-enable-timestamp",
+    "capture_regex": "metrics-name-capture-regex", "replacement": "metrics-name-replacement",
+    "labels": "labels", "group_key": "group-key", "enable_dropwizard": "enable-dropwizard-collector",
+    "enable_jmx": "enable-jmx-collector", "hostname_instance": "enable-hostname-in-instance",
+    "jmx_config": "jmx-collector-config", "filter_class": "metrics-filter-class",
+}
+
+
+def _check_options(spark, options: dict) -> dict[str, str]:
+    """Validate keyword options on the driver, before any Spark job, and render them as option text."""
+    from telemetry_frames.functions.labels import parse_label_pairs
+    from telemetry_frames.sinks.push import gateway_url
+
+    unknown = set(options) - set(OPTION_KEYWORDS) - {k for k in options if k.startswith("filter_")}
+    if unknown:
+        raise ValueError(f"unknown report options: {sorted(unknown)}")
+    text = {}
+    for key, value in options.items():
+        if value is None:
+            continue
+        name = OPTION_KEYWORDS.get(key) or "metrics-filter-" + key[len("filter_"):].replace("_", "-")
+        text[name] = str(value).lower() if isinstance(value, bool) else str(value)
+    period = int(text.get("period", "10"))
+    unit = text.get("unit", "SECONDS").upper()
+    if unit not in ("NANOSECONDS", "MICROSECONDS", "MILLISECONDS", "SECONDS", "MINUTES", "HOURS", "DAYS"):
+        raise ValueError(f"invalid period unit {unit!r}")
+    scale = {"NANOSECONDS": 1e-9, "MICROSECONDS": 1e-6, "MILLISECONDS": 1e-3, "SECONDS": 1, "MINUTES": 60,
+             "HOURS": 3600, "DAYS": 86400}[unit]
+    if int(period * scale) < 1:
+        raise ValueError("the reporting period must be at least one second")
+    gateway_url(text.get("pushgateway-address", "127.0.0.1:9091"), text.get("pushgateway-address-protocol", "http"))
+    regex = text.get("metrics-name-capture-regex")
+    if regex is not None:
+        if not text.get("metrics-name-replacement"):
+            raise ValueError("a capture regex needs a non-empty replacement")
+        spark.sparkContext._jvm.java.util.regex.Pattern.compile(regex)
+    for key in ("labels", "group-key"):
+        if key in text:
+            parse_label_pairs(text[key])
+    return text
+
+
+def report(observations: DataFrame, emitters: DataFrame, mbeans: DataFrame | None = None,
+           jmx_configs: DataFrame | None = None, **options) -> DataFrame:
+    """The whole report with the same settings for every process, given as keyword options.
+
+    Options (``labels="a=1"``, ``capture_regex=..., replacement=...``,
+    ``group_key=...``, ``enable_jmx=True``, ``filter_class=..., filter_regex=...``)
+    are validated before any job starts, then written as one ``*.sink.prometheus.*``
+    option set per application (a generated row per application and option, no
+    join), so the report runs exactly as with a properties table.
+    """
+    spark = observations.sparkSession
+    text = _check_options(spark, options)
+    from telemetry_frames.schema import JMX_CONFIGS, MBEANS
+
+    # Every application file, plus the services' file (null app id) for unknown processes.
+    apps = emitters.select("app_id").unionByName(spark.createDataFrame([(None,)], "app_id string")).distinct()
+    entries = F.array(*[F.struct(F.lit(f"*.sink.prometheus.{k}").alias("k"), F.lit(v).alias("v"))
+                        for k, v in text.items()]) if text else None
+    if entries is None:
+        props = spark.createDataFrame([], "prop_id bigint, app_id string, line_no int, prop_key string, "
+                                          "prop_value string")
+    else:
+        props = apps.select("app_id", F.posexplode(entries).alias("line_no", "_e")).select(
+            F.monotonically_increasing_id().alias("prop_id"), "app_id", (F.col("line_no") + 1).cast("int")
+            .alias("line_no"), F.col("_e.k").alias("prop_key"), F.col("_e.v").alias("prop_value"))
+    mbeans = mbeans if mbeans is not None else spark.createDataFrame([], MBEANS)
+    jmx_configs = jmx_configs if jmx_configs is not None else spark.createDataFrame([], JMX_CONFIGS)
+    return ReportInputs.from_tables(emitters, observations, mbeans, props, jmx_configs).snapshot()

@@ -6,7 +6,6 @@ import tempfile
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from telemetry_frames.plans import gateway
 from telemetry_frames.sinks.push import gateway_url, push_add

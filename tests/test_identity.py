@@ -1,6 +1,5 @@
 """Role, job, instance and grouping-key rules of each process."""
 
-from pyspark.sql import functions as F
 
 from telemetry_frames.operators import identity
 from telemetry_frames.plans.report import addresses, settings_by_emitter

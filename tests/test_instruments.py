@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from telemetry_frames.operators import instruments
 from telemetry_frames.operators.quantiles import exact_quantiles

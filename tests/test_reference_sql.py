@@ -1,5 +1,7 @@
 """Each job with reference SQL returns the same rows as that SQL run by DuckDB."""
 
+import os
+
 import pytest
 
 from telemetry_frames.plans import jobs
@@ -10,10 +12,14 @@ from frames import duck_rows, spark_rows
 QUERIES = reference_sql()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_job_matches_reference_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
+def test_job_matches_reference_sql(spark, data_root, folder, name):
+    tables = os.path.join(data_root, folder)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {folder} tables")
+    df = getattr(jobs, name)(spark, tables)
     got = spark_rows(df)
-    want = duck_rows(QUERIES[name], sf001, df.columns)
+    want = duck_rows(QUERIES[name], tables, df.columns)
     assert len(got) == len(want)
     assert got == want

@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from telemetry_frames.operators import instruments
 from telemetry_frames.sources.ingest import ingest_observations
