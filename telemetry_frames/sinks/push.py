@@ -51,10 +51,12 @@ def push_requests(pushes: DataFrame, base_url: str, time_col: str = "snapshot_ts
     """
     from pyspark.sql import Window
 
-    path = push_path("job", "group_key")
+    with_path = pushes.withColumn("_path", push_path("job", "group_key"))
+    # Order numbers come from a narrow projection (no bodies), then join back on the push identity.
     w = Window.partitionBy("_path").orderBy(time_col, "emitter_id")
-    return (pushes.withColumn("_path", path)
-            .withColumn("order", F.row_number().over(w))
+    order = (with_path.select("_path", time_col, "emitter_id")
+             .withColumn("order", F.row_number().over(w)))
+    return (with_path.join(order, ["_path", time_col, "emitter_id"])
             .select("emitter_id", time_col, "job", "group_key", F.lit("POST").alias("method"),
                     F.concat(F.lit(base_url), F.col("_path")).alias("url"), F.col("_path").alias("path"),
                     "order", "body"))
