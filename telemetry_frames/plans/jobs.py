@@ -351,11 +351,10 @@ def report_counters(spark, tables_dir):
 def _validated(r: ReportInputs) -> None:
     """Check every settings pair before any report work; invalid pairs are reported and excluded."""
     checks = config.validate_sink_options(config.resolve_sink_options(r.sink_properties))
-    bad = checks.filter(~F.col("valid"))
-    n_bad = bad.count()
-    if n_bad:
-        sample = [(row.app_id, row.role, list(row.errors)) for row in bad.limit(20).collect()]
-        log.warning("%d sink settings pairs are invalid and publish nothing, e.g. %s", n_bad, sample)
+    bad = [(row.app_id, row.role, list(row.errors)) for row in checks.filter(~F.col("valid")).limit(21).collect()]
+    if bad:
+        more = " and more" if len(bad) > 20 else ""
+        log.warning("invalid sink settings publish nothing: %s%s", bad[:20], more)
 
 
 def report_snapshot_frame(spark, tables_dir) -> DataFrame:
