@@ -80,6 +80,12 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
     return f"{table_dir}/{name}" if name else None
 
 
+def version_tag(version_dir: str) -> str | None:
+    """The tag a version was published with, or None."""
+    parts = version_dir.rstrip("/").rsplit("/", 1)[-1].split("-")
+    return parts[1] if len(parts) == 3 else None
+
+
 def read_published(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
     version = current_version(spark, table_dir)
     if version is None:
@@ -88,10 +94,14 @@ def read_published(spark: SparkSession, table_dir: str, schema=None) -> DataFram
     return reader.parquet(version)
 
 
-def publish(df: DataFrame, table_dir: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as a new version of the table and switch the pointer to it atomically."""
+def publish(df: DataFrame, table_dir: str, partition_by: tuple[str, ...] = (), tag: str | None = None) -> str:
+    """Write ``df`` as a new version of the table and switch the pointer to it atomically.
+
+    ``tag`` is kept in the version's folder name (``v-<tag>-<id>``), for metadata
+    such as the last batch a merged state covers.
+    """
     spark = df.sparkSession
-    name = f"v-{uuid.uuid4().hex}"
+    name = f"v-{tag}-{uuid.uuid4().hex}" if tag else f"v-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
