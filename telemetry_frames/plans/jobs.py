@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_frames import storage
-from telemetry_frames.functions.labels import parse_label_text
+from telemetry_frames.functions.labels import parse_label_text as parse_label_column
 from telemetry_frames.functions.names import rename, sanitize_name
 from telemetry_frames.operators import collectors, decorate, diagnostics, families, identity, instruments
 from telemetry_frames.operators import snapshots as snap
@@ -93,12 +93,12 @@ def parse_jmx_configs(spark, tables_dir):
     return config.parse_jmx_configs(Tables(spark, tables_dir).jmx_configs)
 
 
-def parse_label_text_options(spark, tables_dir):
+def parse_label_text(spark, tables_dir):
     """Every ``labels`` and ``group-key`` option line parsed into labels, or flagged malformed."""
     props = Tables(spark, tables_dir).sink_properties
     keyed = props.withColumn("option", F.regexp_extract("prop_key", config.SINK_KEY, 2)) \
         .filter(F.col("prop_key").rlike(config.SINK_KEY) & F.col("option").isin("labels", "group-key"))
-    parsed = parse_label_text(F.col("prop_value"))
+    parsed = parse_label_column(F.col("prop_value"))
     return keyed.select("prop_id", "app_id", "option", parsed["ok"].alias("ok"), parsed["labels"].alias("labels"))
 
 
