@@ -39,11 +39,15 @@ def merge_buckets(parts: DataFrame) -> DataFrame:
     )
 
 
-def expand_buckets(buckets: DataFrame, step_micros: int, kinds=("counter", "meter", "gauge")) -> DataFrame:
+def expand_buckets(buckets: DataFrame, step_micros: int, kinds=("counter", "meter", "gauge"),
+                   start: DataFrame | None = None) -> DataFrame:
     """Grid rows from merged buckets: each instrument from its first bucket to its emitter's last.
 
     ``buckets`` holds every kind, so the emitter's last bucket counts all of them.
-    Counters and meters carry the running sum, gauges the latest value.
+    Counters and meters carry the running sum, gauges the latest value. With
+    ``start`` (``emitter_id, raw_name, kind, _from``), only grid points from
+    ``_from`` on are generated: running values still use the whole history, but
+    nothing before the first point that can have changed is expanded.
     """
     last = buckets.groupBy("emitter_id").agg(F.max("k").alias("_last_k"))
     rows = buckets.filter(F.col("kind").isin(*kinds))
@@ -55,7 +59,11 @@ def expand_buckets(buckets: DataFrame, step_micros: int, kinds=("counter", "mete
     ).withColumn("_next_k", F.lead("k").over(w))
     spread = running.join(last, "emitter_id").withColumn(
         "_until", F.coalesce(F.col("_next_k") - 1, F.col("_last_k")))
-    out = spread.select(*SERIES, F.explode(F.sequence(F.col("k"), F.col("_until"))).alias("_g"), "_value")
+    lower = F.col("k")
+    if start is not None:
+        spread = spread.join(start, list(SERIES)).filter(F.col("_until") >= F.col("_from"))
+        lower = F.greatest(F.col("k"), F.col("_from"))
+    out = spread.select(*SERIES, F.explode(F.sequence(lower, F.col("_until"))).alias("_g"), "_value")
     return out.select(*SERIES, F.col("_g").alias("k"), bucket_end("_g", step_micros).alias("snapshot_ts"),
                       F.col("_value").alias("value"))
 

@@ -44,10 +44,14 @@ class SnapshotStream:
         prev_last = (mine.filter(F.col("batch_id") < batch_id).groupBy("emitter_id")
                      .agg((F.max("k") + 1).alias("_after_prev")))
         first_new = new.groupBy(*SERIES).agg(F.min("k").alias("_first_new"))
-        grid = expand_buckets(merge_buckets(mine.drop("batch_id")), self.period)
+        # First grid point of each series that this batch can change: its earliest new bucket, or the
+        # period after the process's previous last one (unchanged series still get the new periods).
         big = F.lit(2 ** 62)
-        changed = (grid.join(first_new, list(SERIES), "left").join(prev_last, "emitter_id", "left")
-                   .filter(F.col("k") >= F.least(F.coalesce("_first_new", big), F.coalesce("_after_prev", big))))
+        start = (mine.select(*SERIES).distinct().join(first_new, list(SERIES), "left")
+                 .join(prev_last, "emitter_id", "left")
+                 .select(*SERIES, F.least(F.coalesce("_first_new", big), F.coalesce("_after_prev", big))
+                         .alias("_from")))
+        changed = expand_buckets(merge_buckets(mine.drop("batch_id")), self.period, start=start)
         append_once(changed.select(*SERIES, "snapshot_ts", "value"), self.output, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame | None:
