@@ -16,17 +16,25 @@ from pyspark.sql import functions as F
 
 from telemetry_frames.operators.snapshots import SERIES, bucket_aggregates, expand_buckets, merge_buckets
 from telemetry_frames.streaming.ingest import store_batch
-from telemetry_frames.streaming.state import append_once, latest_version, of_batch, read_state
+from telemetry_frames.streaming.state import CompactedLog, append_once, latest_version, read_state
 
 OUTPUT_KEY = [*SERIES, "snapshot_ts"]
 
 
+def merge_bucket_state(parts: DataFrame) -> DataFrame:
+    """Compacted bucket state: one row per (instrument, bucket), with the last batch that touched it."""
+    return parts.groupBy(*SERIES, "k").agg(
+        F.sum("s").alias("s"),
+        F.max_by("latest", F.struct(F.col("latest.ts"), F.col("latest.seq"))).alias("latest"),
+        F.max("batch_id").alias("batch_id"))
+
+
 class SnapshotStream:
-    def __init__(self, state_dir: str, period_micros: int = 10_000_000):
+    def __init__(self, state_dir: str, period_micros: int = 10_000_000, compact_every: int = 20):
         self.period = period_micros
         self.clean = f"{state_dir}/observations"
         self.quarantine = f"{state_dir}/quarantine"
-        self.buckets = f"{state_dir}/buckets"
+        self.buckets = CompactedLog(f"{state_dir}/buckets", merge_bucket_state, compact_every, keep_batch=True)
         self.output = f"{state_dir}/snapshots"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -34,11 +42,11 @@ class SnapshotStream:
         new_clean = store_batch(batch, batch_id, self.clean, self.quarantine)
         if new_clean is None:
             return
-        append_once(bucket_aggregates(new_clean, self.period), self.buckets, batch_id)
-        new = of_batch(spark, self.buckets, batch_id)
+        self.buckets.append(bucket_aggregates(new_clean, self.period), batch_id)
+        new = self.buckets.of_batch(spark, batch_id)
         if new is None or new.isEmpty():
             return
-        everything = read_state(spark, self.buckets)
+        everything = self.buckets.read(spark)
         affected = new.select("emitter_id").distinct()
         mine = everything.join(affected, "emitter_id", "left_semi")
         prev_last = (mine.filter(F.col("batch_id") < batch_id).groupBy("emitter_id")
@@ -53,6 +61,7 @@ class SnapshotStream:
                          .alias("_from")))
         changed = expand_buckets(merge_buckets(mine.drop("batch_id")), self.period, start=start)
         append_once(changed.select(*SERIES, "snapshot_ts", "value"), self.output, batch_id)
+        self.buckets.maybe_compact(spark, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame | None:
         out = read_state(spark, self.output)
