@@ -6,7 +6,7 @@ until merged, and arrays of structs can be grouped, joined and compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -136,10 +136,6 @@ def labels_text(labels) -> Column:
     return F.concat(F.lit("{"), inner, F.lit("}"))
 
 
-def labels_from_pairs(pairs: Sequence[tuple[str, str]]) -> Column:
-    return literal_labels(pairs)
-
-
 def with_parsed_labels(df, column: str, on_error: str = "raise", output: str | None = None):
     """Parse a ``k=v,...`` text column into labels (see :func:`parse_label_text`).
 

@@ -1 +1 @@
-"""sinks"""
+"""Delivery of rendered payloads to a push gateway."""

@@ -46,8 +46,6 @@ UNIT_MILLIS = {
 }
 # URL protocols the JVM accepts for the gateway address.
 PROTOCOLS = ("http", "https", "ftp", "file", "jar")
-BOOLEAN_OPTIONS = ("pushgateway-enable-timestamp", "enable-dropwizard-collector",
-                   "enable-jmx-collector", "enable-hostname-in-instance")
 # Options named metrics-filter-<key> pass <key> to the user's filter.
 FILTER_OPTION = r"\Ametrics-filter-([A-Za-z][A-Za-z0-9-]*)\z"
 
