@@ -23,3 +23,13 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     want = duck_rows(QUERIES[name], tables, df.columns)
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["daily_counter_snapshots", "latest_mbean_dump", "readings_as_of"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = getattr(jobs, name)(spark, sf001)
+        assert spark_rows(df) == duck_rows(QUERIES[name], sf001, df.columns)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
