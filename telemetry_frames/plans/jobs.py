@@ -78,18 +78,22 @@ def ingest_mbean_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- configuration ---------------------------------------------------------------------
 
 def resolve_sink_options(spark, tables_dir):
+    """Effective option value per application file, process role and option (role-specific keys first, later lines win)."""
     return config.resolve_sink_options(Tables(spark, tables_dir).sink_properties)
 
 
 def validate_sink_options(spark, tables_dir):
+    """Failed start-up rules per application and role; valid when none fail."""
     return config.validate_sink_options(config.resolve_sink_options(Tables(spark, tables_dir).sink_properties))
 
 
 def sink_settings(spark, tables_dir):
+    """Typed settings with defaults for every application and role whose options are valid."""
     return config.sink_settings(Tables(spark, tables_dir).sink_properties)
 
 
 def parse_jmx_configs(spark, tables_dir):
+    """Whitelist and lower-casing switches of every JMX collector configuration file."""
     return config.parse_jmx_configs(Tables(spark, tables_dir).jmx_configs)
 
 
@@ -105,14 +109,17 @@ def parse_label_text(spark, tables_dir):
 # --- identity --------------------------------------------------------------------------
 
 def emitter_roles(spark, tables_dir):
+    """Role of every process: driver, executor or unknown."""
     return Tables(spark, tables_dir).emitters.select("emitter_id", identity.role().alias("role"))
 
 
 def expand_namespace(spark, tables_dir):
+    """Each process's namespace with the supported variables substituted once."""
     return Tables(spark, tables_dir).emitters.select("emitter_id", identity.expanded_namespace().alias("namespace"))
 
 
 def emitter_jobs(spark, tables_dir):
+    """Push job of every process: expanded namespace, else application id, else unknown."""
     return Tables(spark, tables_dir).emitters.select("emitter_id", identity.role().alias("role"),
                                                      identity.job().alias("job"))
 
@@ -123,12 +130,14 @@ def _settings(t: Tables) -> DataFrame:
 
 
 def emitter_instances(spark, tables_dir):
+    """Instance and application-name labels of every process with valid settings."""
     s = _settings(Tables(spark, tables_dir))
     return s.select("emitter_id", identity.instance(F.col("hostname_instance")).alias("instance"),
                     F.coalesce("app_name", F.lit("")).alias("app_name"))
 
 
 def default_group_keys(spark, tables_dir):
+    """Default grouping key of every process with valid settings."""
     s = _settings(Tables(spark, tables_dir))
     s = s.withColumn("instance", identity.instance(F.col("hostname_instance"))) \
         .withColumn("app_name", F.coalesce("app_name", F.lit("")))
@@ -136,29 +145,35 @@ def default_group_keys(spark, tables_dir):
 
 
 def custom_group_keys(spark, tables_dir):
+    """Stable grouping key of processes whose settings set a group key."""
     s = _settings(Tables(spark, tables_dir)).filter(F.col("group_key").isNotNull())
     return s.select("emitter_id", identity.custom_group_key("group_key").alias("group_key"))
 
 
 def emitter_addresses(spark, tables_dir):
+    """Role, job and grouping key each process with valid settings pushes under."""
     return addresses(_settings(Tables(spark, tables_dir)))
 
 
 def attach_identity(spark, tables_dir):
+    """Counter totals with the namespace, application and executor that produced them."""
     t = Tables(spark, tables_dir)
     totals = instruments.counter_totals(_clean(t)).select("emitter_id", "raw_name", "value")
     return identity.attach_identity(totals, t.emitters)
 
 
 def shared_groups(spark, tables_dir):
+    """Push groups written by two or more processes, which overwrite each other."""
     return gateway.shared_groups(emitter_addresses(spark, tables_dir))
 
 
 def push_paths(spark, tables_dir):
+    """Gateway URL path of every push group."""
     return gateway.push_paths(emitter_addresses(spark, tables_dir))
 
 
 def stale_groups(spark, tables_dir):
+    """Groups the gateway still holds that no current process pushes to."""
     t = Tables(spark, tables_dir)
     return gateway.stale_groups(t.published_series, emitter_addresses(spark, tables_dir))
 
@@ -166,57 +181,70 @@ def stale_groups(spark, tables_dir):
 # --- instruments -----------------------------------------------------------------------
 
 def counter_totals(spark, tables_dir):
+    """Total and number of increments of every counter."""
     return instruments.counter_totals(_clean(Tables(spark, tables_dir)))
 
 
 def gauge_values(spark, tables_dir):
+    """Latest reading of every gauge and its time."""
     return instruments.gauge_values(_clean(Tables(spark, tables_dir)))
 
 
 def meter_totals(spark, tables_dir):
+    """Total marks of every meter."""
     return instruments.meter_totals(_clean(Tables(spark, tables_dir)))
 
 
 def histogram_summaries(spark, tables_dir):
+    """Exact six-quantile summary and count of every histogram."""
     return instruments.histogram_summaries(_clean(Tables(spark, tables_dir)))
 
 
 def timer_summaries(spark, tables_dir):
+    """Exact six-quantile summary (seconds) and count of every timer."""
     return instruments.timer_summaries(_clean(Tables(spark, tables_dir)))
 
 
 def histogram_summaries_approx(spark, tables_dir):
+    """Sketch-based six-quantile summaries of histograms and timers, counts exact."""
     return instruments.summaries(_clean(Tables(spark, tables_dir)), approx=True)
 
 
 def readings_as_of(spark, tables_dir):
+    """The readings table a report at a fixed moment would export."""
     rd = instruments.readings(_clean(Tables(spark, tables_dir)), as_of=READINGS_AS_OF)
     return rd.select("emitter_id", "snapshot_ts", "raw_name", "kind", "value", "count", "quantiles")
 
 
 def export_instruments(spark, tables_dir):
+    """Every instrument's reading as typed metric-family samples."""
     return _exported(Tables(spark, tables_dir))
 
 
 def sanitize_names(spark, tables_dir):
+    """Legal metric name of every distinct raw instrument name."""
     names = Tables(spark, tables_dir).observations.select("raw_name").filter(F.col("raw_name").isNotNull()).distinct()
     return names.select("raw_name", sanitize_name("raw_name").alias("name"))
 
 
 def rename_metrics(spark, tables_dir):
+    """Sanitised names renamed with the documented capture regex and replacement."""
     names = sanitize_names(spark, tables_dir).select("name").distinct()
     return names.select("name", rename(F.col("name"), *EXAMPLE_RENAME).alias("renamed"))
 
 
 def add_labels(spark, tables_dir):
+    """Exported samples with constant labels appended after their own."""
     return decorate.add_labels(export_instruments(spark, tables_dir), EXAMPLE_LABELS)
 
 
 def stamp_time(spark, tables_dir):
+    """Exported samples stamped with one push timestamp."""
     return decorate.stamp_time(export_instruments(spark, tables_dir), enabled=True, at=STAMP_AT)
 
 
 def set_help(spark, tables_dir):
+    """Every exported family with the constant help text."""
     families_ = export_instruments(spark, tables_dir).select("emitter_id", "source_name", "family", "type").distinct()
     return decorate.set_help(families_, DEFAULT_HELP)
 
@@ -235,10 +263,12 @@ def rewrite_sample_fields(spark, tables_dir):
 
 
 def name_collisions(spark, tables_dir):
+    """Families that several raw names collapse into, and the source that survives."""
     return diagnostics.name_collisions(export_instruments(spark, tables_dir))
 
 
 def type_conflicts(spark, tables_dir):
+    """Family names one process exports with more than one type."""
     return diagnostics.type_conflicts(export_instruments(spark, tables_dir))
 
 
@@ -247,6 +277,7 @@ def _instrument_keys(t: Tables) -> DataFrame:
 
 
 def filter_metrics(spark, tables_dir):
+    """Instruments each application's configured name filter admits."""
     t = Tables(spark, tables_dir)
     r = _report(t)
     return filter_instruments(_instrument_keys(t), r.settings)
@@ -276,65 +307,79 @@ def user_filter(spark, tables_dir):
 
 
 def instrument_samples(spark, tables_dir):
+    """Exported samples decorated with each process's own settings."""
     return _report(Tables(spark, tables_dir)).instrument_samples()
 
 
 def jmx_samples(spark, tables_dir):
+    """JMX samples of processes with JMX on: whitelisted, lower-cased if asked, labelled, stamped."""
     return _report(Tables(spark, tables_dir)).jmx_samples()
 
 
 def export_mbeans(spark, tables_dir):
+    """Untyped samples of each process's latest JMX dump under the default options."""
     t = Tables(spark, tables_dir)
     return _export_mbeans(latest_dump(_ingest_dumps(t.mbeans).clean))
 
 
 def jmx_dropped_attributes(spark, tables_dir):
+    """JMX attribute values that cannot become samples, by bean and attribute."""
     return diagnostics.jmx_dropped_attributes(_ingest_dumps(Tables(spark, tables_dir).mbeans).quarantine)
 
 
 def latest_mbean_dump(spark, tables_dir):
+    """For each process and hour of its dumping life, the dump a report then would use."""
     return snap.latest_dump_by_hour(_ingest_dumps(Tables(spark, tables_dir).mbeans).clean)
 
 
 # --- families and collectors -----------------------------------------------------------
 
 def combine_collectors(spark, tables_dir):
+    """Instrument and JMX samples of every process in one set, instruments first."""
     return _report(Tables(spark, tables_dir)).combined()
 
 
 def dedupe_families(spark, tables_dir):
+    """Only the last whole family per process, family name and type."""
     return families.dedupe_families(combine_collectors(spark, tables_dir))
 
 
 def nest_families(spark, tables_dir):
+    """Deduplicated samples presented as families with ordered sample lists."""
     return families.nest_families(dedupe_families(spark, tables_dir))
 
 
 def flatten_families(spark, tables_dir):
+    """Nested families back to one row per sample, numbered by list position."""
     return families.flatten_families(nest_families(spark, tables_dir))
 
 
 def select_names(spark, tables_dir):
+    """Samples restricted to the names the gateway already holds, then deduplicated."""
     t = Tables(spark, tables_dir)
     return families.select_names(combine_collectors(spark, tables_dir), t.published_series.select("name"))
 
 
 def sample_value(spark, tables_dir):
+    """Value of one series per process, bypassing deduplication."""
     t = Tables(spark, tables_dir)
     renamed = decorate.rename_metrics(_exported(t), *EXAMPLE_RENAME)
     return families.sample_value(renamed, t.emitters, LOOKUP_NAME)
 
 
 def active_collectors(spark, tables_dir):
+    """Each process's collectors with their final state and registration order."""
     return collectors.active_collectors(Tables(spark, tables_dir).collector_log)
 
 
 def drop_retired_collectors(spark, tables_dir):
+    """Combined samples without those of collectors that were unregistered for good."""
     active = active_collectors(spark, tables_dir)
     return collectors.drop_retired_collectors(combine_collectors(spark, tables_dir), active)
 
 
 def admit_collectors(spark, tables_dir):
+    """The registration rule: collectors refused whole when a name clashes with an earlier one."""
     t = Tables(spark, tables_dir)
     r = _report(t)
     offered = r.combined().select("emitter_id", "collector", "name")
@@ -344,6 +389,7 @@ def admit_collectors(spark, tables_dir):
 # --- reports ---------------------------------------------------------------------------
 
 def report_counters(spark, tables_dir):
+    """Minimum report: counter values each process would publish, with job and grouping key."""
     t = Tables(spark, tables_dir)
     return _report_counters(instruments.counter_totals(_clean(t)), t.emitters)
 
@@ -358,6 +404,7 @@ def _validated(r: ReportInputs) -> None:
 
 
 def report_snapshot_frame(spark, tables_dir) -> DataFrame:
+    """The whole report as a DataFrame: addressed, deduplicated samples of every process."""
     r = _report(Tables(spark, tables_dir))
     _validated(r)
     return r.snapshot()
@@ -395,6 +442,7 @@ def push_to_gateway(spark, tables_dir):
 
 
 def group_inventory(spark, tables_dir):
+    """Processes, families and samples of every push group in the report."""
     return gateway.group_inventory(report_snapshot_frame(spark, tables_dir))
 
 
@@ -411,21 +459,26 @@ def upsert_published_series(spark, tables_dir):
 # --- time series -----------------------------------------------------------------------
 
 def daily_counter_snapshots(spark, tables_dir):
+    """Cumulative value of every counter at the end of each UTC day of its process's life."""
     return snap.daily_counter_snapshots(_clean(Tables(spark, tables_dir)))
 
 
 def periodic_snapshots(spark, tables_dir):
+    """Every counter, meter and gauge at the end of every 10-second period of its process's life."""
     return snap.periodic_snapshots(_clean(Tables(spark, tables_dir)), PERIOD_MICROS)
 
 
 def late_observations(spark, tables_dir):
+    """Per process, observations that missed their own period's snapshot, and the worst delay."""
     return diagnostics.late_observations(_clean(Tables(spark, tables_dir)), PERIOD_MICROS)
 
 
 def observation_redeliveries(spark, tables_dir):
+    """Per process, how often observations were delivered again and how far apart."""
     return diagnostics.observation_redeliveries(Tables(spark, tables_dir).observations)
 
 
 def series_count_approx(spark, tables_dir):
+    """Estimated distinct instrument names per push job (exact for small jobs)."""
     t = Tables(spark, tables_dir)
     return diagnostics.series_count_approx(t.observations, emitter_jobs(spark, tables_dir))
