@@ -109,3 +109,17 @@ def test_upsert_replaces_pushed_families_only(spark):
     assert rows == [("job", "f", "f", 6.0), ("job", "g", "g", 2.0), ("old", "f", "f", 3.0)]
     again = gateway.upsert_published_series(merged, snap, at)
     assert sorted(map(str, again.collect())) == sorted(map(str, merged.collect()))
+
+
+def test_push_plan_has_one_request_per_body_ordered_per_group(spark, sf001):
+    from telemetry_frames.plans import jobs
+
+    reqs = jobs.push_to_gateway(spark, sf001).collect()
+    bodies = jobs.render_payloads(spark, sf001).count()
+    assert len(reqs) == bodies and {r.method for r in reqs} == {"POST"}
+    by_path = {}
+    for r in reqs:
+        by_path.setdefault(r.path, []).append((r.snapshot_ts, r.emitter_id, r.order))
+        assert r.url.endswith(r.path) and "://" in r.url
+    for rows in by_path.values():
+        assert [o for _, _, o in sorted(rows)] == list(range(1, len(rows) + 1))
