@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemetry_frames.llm.groups import with_group_values
 from telemetry_frames.storage import materialize
 
 BLOCK_BYTES = 4096
@@ -81,9 +82,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     all count as kept. An empty table gives an empty result.
     """
     named = text_identity(docs, text_col, (id_col, *carry), block_bytes, bucket_bits)
-    groups = named.groupBy("identity").agg(F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return (named.join(groups, "identity")
-            .select(id_col, *carry, "keep_id", "group_size", F.col(id_col).eqNullSafe(F.col("keep_id")).alias("kept")))
+    grouped = with_group_values(named, ["identity"], F.xxhash64(id_col), keep_id=(F.max, id_col), group_size=(F.sum, F.lit(1)))
+    return grouped.select(id_col, *carry, "keep_id", "group_size", F.col(id_col).eqNullSafe(F.col("keep_id")).alias("kept"))
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetry_frames.llm import exact_dedup, packing, token_output, url_filter
+from telemetry_frames.llm import exact_dedup, near_dedup, packing, token_output, url_filter
 
 URL_RULES: list[url_filter.Rule] = [
     ("allow", "org", "/"),
@@ -48,3 +48,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training sequences of 1024 token ids in binary form, with segment ends and position resets."""
     return token_output.packed_sequences(_table(spark, tables_dir, "documents"), _tokenizer_file())
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of documents whose sets of 2-word shingles are at least 80 % alike, and the document kept of each."""
+    return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"), size=2)
