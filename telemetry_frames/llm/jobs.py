@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetry_frames.llm import exact_dedup, near_dedup, packing, token_output, url_filter
+from telemetry_frames.llm import exact_dedup, language_id, near_dedup, packing, token_output, url_filter
 
 URL_RULES: list[url_filter.Rule] = [
     ("allow", "org", "/"),
@@ -53,3 +53,11 @@ def token_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents whose sets of 2-word shingles are at least 80 % alike, and the document kept of each."""
     return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"), size=2)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document. A quarter of the documents is held out of training, to measure accuracy."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    net = language_id.train_on(docs.where(~F.col("held_out")))
+    return language_id.identify(docs, net, carry=("held_out",))
