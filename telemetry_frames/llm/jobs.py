@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetry_frames.llm import exact_dedup, language_id, near_dedup, packing, token_output, url_filter
+from telemetry_frames.llm import decontamination, exact_dedup, language_id, near_dedup, packing, token_output, url_filter
 
 URL_RULES: list[url_filter.Rule] = [
     ("allow", "org", "/"),
@@ -61,3 +61,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     net = language_id.train_on(docs.where(~F.col("held_out")))
     return language_id.identify(docs, net, carry=("held_out",))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items that every document contains, whole or with a few words changed."""
+    blocks = decontamination.prepare(_table(spark, tables_dir, "benchmark"))
+    return decontamination.contaminated(_table(spark, tables_dir, "documents"), blocks)
