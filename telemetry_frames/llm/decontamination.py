@@ -146,8 +146,9 @@ def prepare(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "te
     return blocks
 
 
-def contaminated(docs: DataFrame, blocks: list[Items], id_col: str = "doc_id", text_col: str = "text", item_type: str = "bigint") -> DataFrame:
-    """One row per document: its id, ``item_ids`` found in it (sorted, perhaps none) and ``contaminated``.
+def contaminated(docs: DataFrame, blocks: list[Items], id_col: str = "doc_id", text_col: str = "text", item_type: str = "bigint",
+                 carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: its id, the ``carry`` columns, ``item_ids`` found in it (sorted, perhaps none) and ``contaminated``.
 
     Null and empty texts hold no item.
     """
@@ -159,9 +160,9 @@ def contaminated(docs: DataFrame, blocks: list[Items], id_col: str = "doc_id", t
                 for row, item in _matches(block, words, found.rows):
                     items[row].add(block.ids[item])
             lists = pa.array([sorted(x, key=lambda i: (i is None, i)) for x in items], schema.field("item_ids").type)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), lists], ["id", "item_ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("carried"), lists], ["carried", "item_ids"])
 
-    kinds = f"id {dict(docs.dtypes)[id_col]}, item_ids array<{item_type}>"
+    rows = docs.select(F.struct(id_col, *carry).alias("carried"), F.col(text_col).alias("text"))
+    kinds = f"carried {rows.schema['carried'].dataType.simpleString()}, item_ids array<{item_type}>"
     schema = pa.schema([("item_ids", pa.list_(pa.string() if item_type == "string" else pa.int64()))])
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(search, kinds)
-    return rows.select(F.col("id").alias(id_col), "item_ids", (F.size("item_ids") > 0).alias("contaminated"))
+    return rows.mapInArrow(search, kinds).select("carried.*", "item_ids", (F.size("item_ids") > 0).alias("contaminated"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetry_frames.llm import decontamination, exact_dedup, language_id, near_dedup, packing, token_output, url_filter
+from telemetry_frames.llm import decontamination, exact_dedup, language_id, near_dedup, packing, pseudonyms, substring_dedup, token_output, url_filter
 
 URL_RULES: list[url_filter.Rule] = [
     ("allow", "org", "/"),
@@ -67,3 +67,17 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The benchmark items that every document contains, whole or with a few words changed."""
     blocks = decontamination.prepare(_table(spark, tables_dir, "benchmark"))
     return decontamination.contaminated(_table(spark, tables_dir, "documents"), blocks)
+
+
+def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with personal numbers, dates and addresses replaced by linkable pseudonyms.
+
+    The key comes from the setting ``spark.telemetry_frames.pseudonymKey``; without one, pseudonyms are not secret.
+    """
+    key = spark.conf.get("spark.telemetry_frames.pseudonymKey", "unset")
+    return pseudonyms.pseudonymize(_table(spark, tables_dir, "documents").select("doc_id", "text"), key)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 13 words or more that an earlier document has."""
+    return substring_dedup.drop_repeated_passages(_table(spark, tables_dir, "documents"), with_text=False)
