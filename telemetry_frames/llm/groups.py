@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_frames.storage import materialize
+from telemetry_frames.llm.store import stored
 
 
 def with_group_values(rows: DataFrame, keys: list[str], spread_by: Column, shares: int = 256,
@@ -35,15 +35,15 @@ def components(links: DataFrame) -> DataFrame:
 
     def hang(pairs: DataFrame, larger: bool) -> DataFrame:
         """Links of the neighbours ``v`` of each ``u`` to the smallest id around ``u``."""
-        least = materialize(pairs.groupBy("u").agg(F.least("u", F.min("v")).alias("least")))
+        least = stored(pairs.groupBy("u").agg(F.least("u", F.min("v")).alias("least")))
         around = pairs.join(least, "u")
         moved = around.where(F.col("v") > F.col("u")) if larger else around.unionByName(least.withColumn("v", F.col("u")))
         return moved.select(F.col("least").alias("a"), F.col("v").alias("b")).where("a < b").distinct()
 
-    edges = materialize(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct())
+    edges = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct())
     before, now = None, state(edges)
     while now != before:
         both = edges.selectExpr("a AS u", "b AS v").unionAll(edges.selectExpr("b AS u", "a AS v"))
-        edges = materialize(hang(materialize(hang(both, True)).selectExpr("b AS u", "a AS v"), False))
+        edges = stored(hang(stored(hang(both, True)).selectExpr("b AS u", "a AS v"), False))
         before, now = now, state(edges)
     return edges.selectExpr("b AS id", "a AS component").unionAll(edges.selectExpr("a AS id", "a AS component").distinct())

@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetry_frames.llm.groups import components
+from telemetry_frames.llm.store import stored
 from telemetry_frames.llm.words import LOWER, Words, mix, row_shingles, slices
-from telemetry_frames.storage import materialize
 
 #: Standard deviations between the similarity asked for and the smallest overlap or estimate let through.
 MARGIN = 4.5
@@ -65,7 +65,7 @@ def _rarest(values: DataFrame) -> DataFrame:
     ``k - overlap + 1`` are enough. ``weight`` is higher the more its values occur elsewhere, so
     the original of many edited copies has the highest among them.
     """
-    shared = materialize(values.groupBy("value").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1"))
+    shared = stored(values.groupBy("value").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1"))
     rarest = (values.join(shared, "value").groupBy("id", "n", "k", "overlap")
               .agg(F.sort_array(F.collect_list(F.struct("documents", "value"))).alias("found"))
               # Values of one document only come first; they take up places but have no list.
@@ -139,7 +139,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, perc
     both = F.size(F.array_intersect(F.array_intersect("left", "right"), "joint"))
     share = percent / 100
     likely = both >= F.size("joint") * share - MARGIN * F.sqrt(F.size("joint") * share * (1 - share))
-    likely_pairs = materialize(known.withColumn("joint", joint).where(likely).select("a", "b"))
+    likely_pairs = stored(known.withColumn("joint", joint).where(likely).select("a", "b"))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, row, _, left, both in _shingle_pairs(batches, size):
@@ -169,18 +169,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     are linked with nothing and kept. Ids must be unique; repeated rows are one document.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    every = materialize(sketches(docs, size, k))
+    every = stored(sketches(docs, size, k))
     same = ["n", "sum1", "sum2"]
-    sets = materialize(every.where("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")))
-    postings = materialize(_rarest(_sketch_values(sets, percent, k)))
+    sets = stored(every.where("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")))
+    postings = stored(_rarest(_sketch_values(sets, percent, k)))
 
-    lists = materialize(postings.groupBy("value").agg(
+    lists = stored(postings.groupBy("value").agg(
         F.min("id").alias("first"), F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("centre"), F.count(F.lit(1)).alias("members"))
         .withColumn("centre", -F.col("centre.id")))
-    listed = materialize(postings.join(lists, "value"))
+    listed = stored(postings.join(lists, "value"))
     stars = (listed.select("id", F.explode(F.array("first", "centre")).alias("hub")).where("id != hub")
              .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
-    links = materialize(_similar(stars, sets, docs, size, percent, k))
+    links = stored(_similar(stars, sets, docs, size, percent, k))
 
     def placed(rows: DataFrame) -> DataFrame:
         """``rows`` of lists whose members are in several components, with their component."""
@@ -189,22 +189,22 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
                  .where("least < most").select("value"))
         return own.join(mixed, "value")
 
-    found = materialize(components(links))
-    mixed = materialize(placed(listed).select("value", "id", "n", "component", "centre", "members"))
+    found = stored(components(links))
+    mixed = stored(placed(listed).select("value", "id", "n", "component", "centre", "members"))
     brief = mixed.where(F.col("members") <= short).select("value", "id", "n", "component")
     crowds = mixed.where((F.col("members") > short) & (F.col("id") != F.col("centre"))).select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
-    added = materialize(_additions(crowds, docs, size, percent))
+    added = stored(_additions(crowds, docs, size, percent))
     # What a document must have in common with one of at least the smallest size around the same centre, beyond the centre.
     sizes = added.groupBy("a").agg(F.min("n").alias("smallest"))
     least_size = F.greatest(F.col("smallest"), F.ceil(percent * F.col("n") / 100))
     needed = F.ceil((percent * (F.col("n") + least_size) - (100 + percent) * F.col("common")) / (100 + percent))
-    outside = materialize(placed(_rarest(added.join(sizes, "a").withColumn("overlap", F.greatest(needed, F.lit(1))).select("id", "n", "k", "overlap", "a", F.explode("added").alias("value"))
+    outside = stored(placed(_rarest(added.join(sizes, "a").withColumn("overlap", F.greatest(needed, F.lit(1))).select("id", "n", "k", "overlap", "a", F.explode("added").alias("value"))
                                          .withColumn("value", F.xxhash64("a", "value")))).select("value", "id", "n", "component"))
     around = placed(added.select(F.col("a").alias("value"), "id", "n", "alone"))
     rest = (_across(brief, brief, percent, "id_a < id_b").unionAll(_across(outside, outside, percent, "id_a < id_b"))
             .unionAll(_across(around.where(F.col("alone") > 0), around.drop("alone"), percent, "n_b <= alone_a")).distinct())
-    more = materialize(_similar(rest, sets, docs, size, percent, k))
-    found = materialize(components(links.unionByName(more)))
+    more = stored(_similar(rest, sets, docs, size, percent, k))
+    found = stored(components(links.unionByName(more)))
 
     firsts = sets.select(*same, "id").join(found, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     result = every.select("id", *same).join(firsts, same, "left").withColumn("component_id", F.coalesce("component_id", "id"))

@@ -3,7 +3,8 @@
 A passage counts when a window of ``window`` consecutive words also starts in a document with a smaller id.
 Equal windows have the same anchor, the smallest hash of the word triples in it, so
 windows are dealt to shards by anchor and every shard holds all that may be equal. Anchors of
-one document only are dropped before any text moves.
+one document only are dropped before any text moves. Words travel as 32-bit hashes,
+so a window is compared by 13 of them.
 
 Each shard indexes its passages as an FM-index: the Burrows-Wheeler transform of their words, stored as a wavelet tree of bits.
 Passages stream through it by backward search, which follows each place's match to the left for as
@@ -22,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telemetry_frames.llm.store import stored
 from telemetry_frames.llm.words import Words, shingles, slices
-from telemetry_frames.storage import materialize
 
 _TRIPLE = 3
 
@@ -131,8 +132,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(pairs["row"])), pa.array(pairs["anchor"])], ["id", "anchor"])
 
     held = docs.mapInArrow(anchors, "id long, anchor long")
-    held = materialize(held)
-    shared = materialize(held.groupBy("anchor").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("anchor"))
+    held = stored(held)
+    shared = stored(held.groupBy("anchor").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("anchor"))
     wanted = held.join(shared, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,12 +155,13 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
             place = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[first] - (ends - size), size)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(row[first])), pa.array(found[first]), pa.array(starts[first] - words.rows[row[first]]),
-                 pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(hashes[place].view(np.int64)))],
+                 pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array((hashes[place] >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
                 ["id", "anchor", "start", "words"])
 
-    found = materialize(docs.join(wanted, "id").mapInArrow(passages, "id long, anchor long, start long, words array<long>"))
+    found = docs.join(wanted, "id").mapInArrow(passages, "id long, anchor long, start long, words array<int>")
+    found = stored(found.withColumn("passage", F.xxhash64("anchor", "words")))
     # A passage that many documents share is indexed once, under the smallest id.
-    distinct = found.groupBy("anchor", "words").agg(F.min("id").alias("id"))
+    distinct = found.groupBy("anchor", "passage").agg(F.min("id").alias("id"), F.first("words").alias("words"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches))
@@ -167,18 +169,18 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
             return
         table = table.combine_chunks()
         lists = table.column("words").chunk(0)
-        words, sizes = lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy()
+        words, sizes = lists.flatten().to_numpy().view(np.uint32), lists.value_lengths().to_numpy()
         index = PassageIndex(words, sizes, table.column("id").to_numpy(), window)
         begin = np.cumsum(sizes) - sizes
         windows = sizes - window + 1
         ends = np.cumsum(windows)
         starts = np.arange(ends[-1]) + np.repeat(begin - (ends - windows), windows)
         least = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(index.earliest(words, starts)))
-        for batch in pa.table([table.column("anchor"), lists, least], ["anchor", "words", "least"]).to_batches(10_000):
+        for batch in pa.table([table.column("passage"), least], ["passage", "least"]).to_batches(10_000):
             yield batch
 
-    earliest = (distinct.repartition("anchor").mapInArrow(search, "anchor long, words array<long>, least array<long>"))
-    repeated = (found.join(earliest, ["anchor", "words"])
+    earliest = stored(distinct.repartition("anchor").mapInArrow(search, "passage long, least array<long>"))
+    repeated = (found.select("id", "start", "passage").join(earliest, "passage")
                 .select("id", F.explode(F.filter(F.transform("least", lambda x, i: F.when(x < F.col("id"), F.col("start") + i)), lambda x: x.isNotNull())).alias("start"))
                 .groupBy("id").agg(F.collect_list("start").alias("starts")))
 
