@@ -56,27 +56,18 @@ def observation_redeliveries(observations: DataFrame) -> DataFrame:
     )
 
 
-def series_count_approx(observations: DataFrame, jobs: DataFrame, rsd: float = 0.01,
-                        exact_below: int = 200) -> DataFrame:
-    """Estimated distinct raw names per push job, exact for small jobs.
-
-    A HyperLogLog++ sketch (mergeable, combined map-side) estimates every
-    job. Jobs whose estimate is under ``exact_below`` are recounted exactly
-    from the distinct ``(job, raw_name)`` pairs of those jobs only, so small
-    counts are never off by a collision.
+def series_count_approx(observations: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Distinct raw names and processes per push job, counted in the same way for jobs of any size.
+
+    Rows are reduced to series before they meet the jobs table, and to distinct
+    ``(job, raw_name)`` pairs before they are counted, so no task holds a whole job's names.
     """
-    # Series first: a map-side combined aggregation, so a process with many rows
-    # is reduced before any shuffle, and only series-level rows meet the jobs table.
-    series = observations.groupBy("emitter_id", "raw_name").agg(F.count(F.lit(1)).alias("_rows"))
-    tagged = series.join(jobs.select("emitter_id", "job"), "emitter_id", "left") \
-        .withColumn("job", F.coalesce("job", F.lit("unknown")))
-    est = tagged.groupBy("job").agg(F.approx_count_distinct("raw_name", rsd).alias("_est"),
-                                    F.countDistinct("emitter_id").alias("n_emitters"))
-    small = est.filter(F.col("_est") < exact_below).select("job")
-    exact = (tagged.join(small, "job", "left_semi").groupBy("job", "raw_name").agg(F.lit(1).alias("_one"))
-             .groupBy("job").agg(F.count(F.lit(1)).alias("_exact")))
-    return est.join(exact, "job", "left").select(
-        "job", F.coalesce("_exact", "_est").cast("long").alias("n_names"), F.col("n_emitters").cast("long"))
+    series = observations.select("emitter_id", "raw_name").distinct()
+    tagged = (series.join(jobs.select("emitter_id", "job"), "emitter_id", "left")
+              .withColumn("job", F.coalesce("job", F.lit("unknown"))))
+    names = tagged.select("job", "raw_name").distinct().groupBy("job").agg(F.count(F.lit(1)).alias("n_names"))
+    emitters = tagged.select("job", "emitter_id").distinct().groupBy("job").agg(F.count(F.lit(1)).alias("n_emitters"))
+    return names.join(emitters, "job").select("job", "n_names", "n_emitters")
 
 
 def jmx_dropped_attributes(quarantined: DataFrame) -> DataFrame:

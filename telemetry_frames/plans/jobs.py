@@ -394,20 +394,18 @@ def report_counters(spark, tables_dir):
     return _report_counters(instruments.counter_totals(_clean(t)), t.emitters)
 
 
-def _validated(r: ReportInputs) -> None:
-    """Check every settings pair before any report work; invalid pairs are reported and excluded."""
-    checks = config.validate_sink_options(config.resolve_sink_options(r.sink_properties))
-    bad = [(row.app_id, row.role, list(row.errors)) for row in checks.filter(~F.col("valid")).limit(21).collect()]
+def _validated(t: Tables) -> Tables:
+    """Check all settings before any report work. Processes with invalid ones publish nothing."""
+    checks = config.validate_sink_options(config.resolve_sink_options(t.sink_properties))
+    bad = checks.filter(~F.col("valid")).count()
     if bad:
-        more = " and more" if len(bad) > 20 else ""
-        log.warning("invalid sink settings publish nothing: %s%s", bad[:20], more)
+        log.warning("%d invalid sink settings publish nothing; validate_sink_options lists them", bad)
+    return t
 
 
 def report_snapshot_frame(spark, tables_dir) -> DataFrame:
     """The whole report as a DataFrame: addressed, deduplicated samples of every process."""
-    r = _report(Tables(spark, tables_dir))
-    _validated(r)
-    return r.snapshot()
+    return _report(_validated(Tables(spark, tables_dir))).snapshot()
 
 
 def report_snapshot(spark, tables_dir):

@@ -127,7 +127,7 @@ def jmx_samples(dumps: DataFrame, settings: DataFrame, jmx_configs: DataFrame, s
     rows = apply_lowercasing(rows, F.col("lowercase_names"), F.col("lowercase_label_names"))
     return rows.select(
         "emitter_id", "source_name", "family", "type",
-        F.concat(F.lit("JMX attribute "), F.col("attribute"), F.lit(" of "), F.col("object_name")).alias("help"),
+        F.concat(F.lit("JMX metric "), F.col("family")).alias("help"),
         "name", F.concat("labels", "_extra").cast(LABELS).alias("labels"), "value",
         _stamp(F.col("enable_timestamp"), F.col("snapshot_ts")).alias("timestamp_ms"),
     )

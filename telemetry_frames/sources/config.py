@@ -254,10 +254,11 @@ def parse_jmx_configs(jmx_configs: DataFrame) -> DataFrame:
     ``[a, b]`` or a block list of ``- a`` lines. Other keys are ignored.
     """
     body = F.col("body")
-    flow = F.regexp_extract(body, r"(?m)^whitelistObjectNames[ \t]*:[ \t]*\[([^\]\n]*)\]", 1)
+    item = r"""(?:"[^"\n]*"|'[^'\n]*'|[^\]\n"'])"""
+    flow = F.regexp_extract(body, rf"(?m)^whitelistObjectNames[ \t]*:[ \t]*\[({item}*)\]", 1)
     has_flow = body.rlike(r"(?m)^whitelistObjectNames[ \t]*:[ \t]*\[")
-    block = F.regexp_extract(body, r"(?m)^whitelistObjectNames[ \t]*:[ \t]*(?:#[^\n]*)?\n((?:[ \t]*-[^\n]*\n?)+)", 1)
-    flow_items = F.filter(F.transform(F.split(flow, ",", -1), _unquote), lambda x: x != "")
+    block = F.regexp_extract(body, r"(?m)^whitelistObjectNames[ \t]*:[ \t]*(?:#[^\n]*)?\n((?:[ \t]*(?:-[^\n]*|#[^\n]*)?(?:\n|\z))+?)(?=[^\s#-]|\z)", 1)
+    flow_items = F.filter(F.transform(F.regexp_extract_all(flow, F.lit(r"""(?:"[^"]*"|'[^']*'|[^,"'])+"""), F.lit(0)), _unquote), lambda x: x != "")
     block_items = F.transform(
         F.filter(F.split(block, "\n", -1), lambda x: x.rlike(r"\A[ \t]*-")),
         lambda x: _unquote(F.regexp_replace(F.regexp_replace(x, r"\A[ \t]*-[ \t]*", ""), r"[ \t]+#.*\z", "")))
