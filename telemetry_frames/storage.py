@@ -42,7 +42,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Folder for job output ``name`` derived from ``tables_dir`` (one per input folder)."""
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark).rstrip('/')}/telemetry_frames/{tag}/{name}"
+    # Spark makes a new folder below the configured one for every application; output must outlive it.
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir") or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/telemetry_frames/{tag}/{name}"
 
 
 def _fs(spark: SparkSession, path: str):
