@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from telemetry_frames.storage import materialize
+
 
 def active_collectors(log: DataFrame) -> DataFrame:
     """Final state and registration order of each ``(emitter_id, collector)`` in the log.
@@ -41,8 +43,8 @@ def admit_collectors(active: DataFrame, offered: DataFrame) -> DataFrame:
     with an equi-join, so no group is gathered into one task.
     """
     act = active.filter("active").select("emitter_id", "collector", "position")
-    names = offered.select("emitter_id", "collector", "name").distinct() \
-        .join(act, ["emitter_id", "collector"])
+    names = materialize(offered.select("emitter_id", "collector", "name").distinct()
+                        .join(act, ["emitter_id", "collector"]))
     max_pos = act.agg(F.max("position")).first()[0] or 0
     admitted_names = None
     decided = None
@@ -56,6 +58,8 @@ def admit_collectors(active: DataFrame, offered: DataFrame) -> DataFrame:
                     .groupBy("emitter_id", "collector").agg(F.count(F.lit(1)).alias("clashes")))
             clashes = here.join(hits, ["emitter_id", "collector"], "left").fillna(0, subset=["clashes"])
         clashes = clashes.withColumn("admitted", F.col("clashes") == 0)
+        # Stored, so that a later step's plan doesn't hold those of all steps before it.
+        clashes = materialize(clashes)
         newly = mine.join(clashes.filter("admitted").select("emitter_id", "collector"), ["emitter_id", "collector"],
                           "left_semi").select("emitter_id", "name")
         admitted_names = newly if admitted_names is None else admitted_names.unionByName(newly)

@@ -100,9 +100,7 @@ def whitelist_matches(beans: DataFrame, patterns: DataFrame) -> DataFrame:
         .alias("_open"),
     )
     bean_pairs = F.transform("properties", lambda p: F.concat(p["name"], F.lit("="), p["value"]))
-    # The pattern table holds the configuration files' whitelists: a handful of
-    # rows per file, independent of data volume.
-    joined = beans.join(F.broadcast(pat), "config_path")
+    joined = beans.join(pat, "config_path")
     ok = (F.regexp(F.col("domain"), F.col("_dom_re"))
           & F.forall("_need", lambda n: F.array_contains(bean_pairs, n))
           & (F.col("_open") | (F.size("properties") == F.size(F.array_distinct("_need")))))

@@ -27,6 +27,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from telemetry_frames.storage import materialize
+
 
 def quantile_index(q, n: Column) -> Column:
     """Zero-based index ``min(floor(q*n), n-1)`` of quantile ``q`` among ``n`` sorted values.
@@ -54,8 +56,9 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     count = F.sum(weight).cast("long") if weight else F.count(F.lit(1))
     counted = df.groupBy(*keys, value).agg(count.alias("_c"))
-    ranged = counted.repartitionByRange(partitions, *[F.col(k) for k in keys], F.col(value)) \
-        .withColumn("_p", F.spark_partition_id())
+    # Stored with their slice numbers: the range bounds are sampled, so a second run could draw others.
+    ranged = materialize(counted.repartitionByRange(partitions, *[F.col(k) for k in keys], F.col(value))
+                         .withColumn("_p", F.spark_partition_id()))
     slice_w = Window.partitionBy("_p", *keys)
     # Both windows share one clustering on (partition, series): one exchange and sort.
     ranked = (ranged

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from telemetry_frames import storage
 from telemetry_frames.functions.labels import parse_label_text as parse_label_column
 from telemetry_frames.functions.names import rename, sanitize_name
-from telemetry_frames.operators import collectors, decorate, diagnostics, families, identity, instruments
+from telemetry_frames.operators import collectors, decorate, delivery, diagnostics, families, identity, instruments, runs
 from telemetry_frames.operators import snapshots as snap
 from telemetry_frames.operators.jmx import export_mbeans as _export_mbeans
 from telemetry_frames.operators.jmx import latest_dump
 from telemetry_frames.plans import gateway
-from telemetry_frames.plans.report import (ReportInputs, addresses, filter_instruments, report_counters as _report_counters,
+from telemetry_frames.plans.report import (ReportInputs, addresses, all_emitters, filter_instruments, report_counters as _report_counters,
                                            settings_by_emitter)
 from telemetry_frames.schema import DEFAULT_HELP, OBSERVATIONS
+from telemetry_frames.sinks.push import gateway_url, push_requests
 from telemetry_frames.sources import config
 from telemetry_frames.sources.ingest import ingest_mbean_dumps as _ingest_dumps
 from telemetry_frames.sources.ingest import ingest_observations as _ingest_obs
@@ -279,8 +280,8 @@ def _instrument_keys(t: Tables) -> DataFrame:
 def filter_metrics(spark, tables_dir):
     """Instruments each application's configured name filter admits."""
     t = Tables(spark, tables_dir)
-    r = _report(t)
-    return filter_instruments(_instrument_keys(t), r.settings)
+    keys = _instrument_keys(t)
+    return filter_instruments(keys, settings_by_emitter(all_emitters(t.emitters, keys), t.sink_properties))
 
 
 def user_filter(spark, tables_dir):
@@ -290,8 +291,9 @@ def user_filter(spark, tables_dir):
     ``kinds`` option lists kinds, only instruments of those kinds.
     """
     t = Tables(spark, tables_dir)
-    r = _report(t)
-    keys = _instrument_keys(t).join(r.settings.select("emitter_id", "filter_class", "filter_options"), "emitter_id")
+    keys = _instrument_keys(t)
+    settings = settings_by_emitter(all_emitters(t.emitters, keys), t.sink_properties)
+    keys = keys.join(settings.select("emitter_id", "filter_class", "filter_options"), "emitter_id")
     from telemetry_frames.functions.names import full_match
 
     def opt(key):
@@ -428,9 +430,7 @@ def render_payloads(spark, tables_dir):
 
 def push_to_gateway(spark, tables_dir):
     """The POST requests a push sends, per group in time order (sending needs a transport)."""
-    from telemetry_frames.sinks.push import gateway_url, push_requests
-
-    r = _report(Tables(spark, tables_dir))
+    r = _report(_validated(Tables(spark, tables_dir)))
     pushes = gateway.render_payloads(storage.materialize(r.snapshot())).pushes.join(r.snapshots, "emitter_id")
     settings = r.settings.select("emitter_id", "push_url")
     reqs = push_requests(pushes, "", "snapshot_ts").join(settings, "emitter_id")
@@ -439,6 +439,61 @@ def push_to_gateway(spark, tables_dir):
                        F.concat("push_url", "path").alias("url"), "path", "order", "body")
 
 
+def route_pushes(spark, tables_dir):
+    """Every rendered body with the address at its own application's gateway and its place in the sending order."""
+    r = _report(_validated(Tables(spark, tables_dir)))
+    pushes = gateway.render_payloads(storage.materialize(r.snapshot())).pushes.join(r.snapshots, "emitter_id")
+    reqs = push_requests(pushes.join(r.settings.select("emitter_id", "push_url"), "emitter_id"), F.col("push_url"))
+    return reqs.select("emitter_id", "url", F.col("order").cast("long").alias("position"), "body")
+
+
+def payload_sizes(spark, tables_dir):
+    """Lines and bytes of the bodies each job pushes."""
+    return gateway.payload_sizes(gateway.render_payloads(storage.materialize(report_snapshot_frame(spark, tables_dir))).pushes)
+
+
+def keep_kinds(name, kind, options):
+    """Report rule: instruments of the comma-separated ``kinds`` whose name doesn't contain the text ``without``."""
+    return F.array_contains(F.split(F.lit(options["kinds"]), ","), kind) & ~F.contains(name, F.lit(options["without"]))
+
+
+def report_with_user_filter(spark, tables_dir):
+    """The whole report with a caller's rule in place of the configured filters: latency timers and histograms only."""
+    r = _report(_validated(Tables(spark, tables_dir)))
+    return r.with_filter(keep_kinds, {"kinds": "timer,histogram", "without": "CodeGenerator"}).snapshot()
+
+
+def stale_series(spark, tables_dir):
+    """Series the gateway holds that no current report writes; their number per job goes to a table of its own."""
+    t = Tables(spark, tables_dir)
+    found = storage.materialize(gateway.stale_series(t.published_series, report_snapshot_frame(spark, tables_dir),
+                                                     emitter_addresses(spark, tables_dir)))
+    storage.overwrite(found.groupBy("job").count(), storage.output_dir(spark, tables_dir, "stale_series_by_job"))
+    return found
+
+
+def push_delivery(spark, tables_dir):
+    """Per job and day, how many reports reached the gateway, needed retries or were lost."""
+    return delivery.push_delivery(Tables(spark, tables_dir).push_log, emitter_jobs(spark, tables_dir))
+
+
+def push_outages(spark, tables_dir):
+    """Stretches in which none of a process's reports reached the gateway."""
+    return delivery.push_outages(Tables(spark, tables_dir).push_log)
+
+
+def gateway_growth(spark, tables_dir):
+    """Per day, how many push groups the gateway holds and how many are still written."""
+    t = Tables(spark, tables_dir)
+    return delivery.gateway_growth(t.push_log, t.published_series, emitter_addresses(spark, tables_dir))
+
+
+def compare_runs(spark, tables_dir):
+    """Counter totals of every application run beside those of its previous run."""
+    t = Tables(spark, tables_dir)
+    return runs.compare_runs(instruments.counter_totals(_clean(t)), t.emitters)
+
+
 def group_inventory(spark, tables_dir):
     """Processes, families and samples of every push group in the report."""
     return gateway.group_inventory(report_snapshot_frame(spark, tables_dir))

@@ -13,6 +13,8 @@ per-series rows (never to raw observations).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from telemetry_frames.functions.labels import literal_labels
 from telemetry_frames.functions.names import full_match, rename, sanitize_name
 from telemetry_frames.functions.timefmt import epoch_millis
 from telemetry_frames.operators import identity
+from telemetry_frames.operators.decorate import NamePredicate, filter_metrics
 from telemetry_frames.operators.families import combine_collectors, dedupe_families
 from telemetry_frames import storage
 from telemetry_frames.operators.instruments import export_instruments, reading_partials, readings_from_partials
@@ -148,6 +151,7 @@ class ReportInputs:
         self.dumps = dumps
         self.snapshots = snapshots
         self._readings = readings
+        self.predicate, self.predicate_options = None, {}
         self.emitters = all_emitters(emitters, *activity)
         settings = settings_by_emitter(self.emitters, sink_properties)
         # One row per process, read by every branch of the report.
@@ -174,12 +178,19 @@ class ReportInputs:
         return cls(emitters, sink_properties, jmx_configs, readings_from_partials(parts), dumps, times,
                    (parts, dumps), materialize=True)
 
+    def with_filter(self, predicate: NamePredicate, options: Mapping[str, str] | None = None) -> "ReportInputs":
+        """Let the caller's ``predicate(name, kind, options)`` decide which instruments are reported, instead of the settings."""
+        self.predicate, self.predicate_options = predicate, dict(options or {})
+        return self
+
     def readings(self) -> DataFrame:
         return self._readings
 
     def exported(self, filtered: bool = False) -> DataFrame:
         rd = self.readings()
-        if filtered:
+        if filtered and self.predicate is not None:
+            rd = filter_metrics(rd, self.predicate, options=self.predicate_options)
+        elif filtered:
             rd = filter_instruments(rd, self.settings)
         return export_instruments(rd)
 
@@ -282,14 +293,16 @@ def _check_options(spark, options: dict) -> dict[str, str]:
 
 
 def report(observations: DataFrame, emitters: DataFrame, mbeans: DataFrame | None = None,
-           jmx_configs: DataFrame | None = None, **options) -> DataFrame:
+           jmx_configs: DataFrame | None = None, predicate: NamePredicate | None = None,
+           predicate_options: Mapping[str, str] | None = None, **options) -> DataFrame:
     """The whole report with the same settings for every process, given as keyword options.
 
     Options (``labels="a=1"``, ``capture_regex=..., replacement=...``,
     ``group_key=...``, ``enable_jmx=True``, ``filter_class=..., filter_regex=...``)
     are validated before any job starts, then written as one ``*.sink.prometheus.*``
     option set per application (a generated row per application and option, no
-    join), so the report runs exactly as with a properties table.
+    join), so the report runs exactly as with a properties table. A ``predicate`` over an instrument's name, kind and
+    ``predicate_options`` takes the place of the name filter.
     """
     spark = observations.sparkSession
     text = _check_options(spark, options)
@@ -308,4 +321,5 @@ def report(observations: DataFrame, emitters: DataFrame, mbeans: DataFrame | Non
             .alias("line_no"), F.col("_e.k").alias("prop_key"), F.col("_e.v").alias("prop_value"))
     mbeans = mbeans if mbeans is not None else spark.createDataFrame([], MBEANS)
     jmx_configs = jmx_configs if jmx_configs is not None else spark.createDataFrame([], JMX_CONFIGS)
-    return ReportInputs.from_tables(emitters, observations, mbeans, props, jmx_configs).snapshot()
+    inputs = ReportInputs.from_tables(emitters, observations, mbeans, props, jmx_configs)
+    return (inputs.with_filter(predicate, predicate_options) if predicate else inputs).snapshot()

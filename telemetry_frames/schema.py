@@ -83,6 +83,15 @@ PUBLISHED_SERIES = T.StructType([
     T.StructField("pushed_at", T.TimestampType()),
 ])
 
+PUSH_LOG = T.StructType([
+    T.StructField("push_id", T.LongType()),
+    T.StructField("emitter_id", T.LongType()),
+    T.StructField("report_at", T.TimestampType()),
+    T.StructField("sent_at", T.TimestampType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("responded_at", T.TimestampType()),
+])
+
 TABLE_SCHEMAS = {
     "emitters": EMITTERS,
     "observations": OBSERVATIONS,
@@ -91,6 +100,7 @@ TABLE_SCHEMAS = {
     "jmx_configs": JMX_CONFIGS,
     "collector_log": COLLECTOR_LOG,
     "published_series": PUBLISHED_SERIES,
+    "push_log": PUSH_LOG,
 }
 
 # Instrument kinds an observation may carry.

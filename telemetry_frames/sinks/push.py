@@ -13,7 +13,7 @@ import urllib.request
 from collections.abc import Callable
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetry_frames.functions.exposition import push_path
@@ -43,29 +43,33 @@ def http_transport(method: str, url: str, body: bytes) -> None:
             raise OSError(f"push to {url} failed with HTTP {resp.status}")
 
 
-def push_requests(pushes: DataFrame, base_url: str, time_col: str = "snapshot_ts") -> DataFrame:
+def push_requests(pushes: DataFrame, base_url: str | Column, time_col: str = "snapshot_ts") -> DataFrame:
     """The requests a push job sends: one POST per push, ordered per group.
 
-    ``order`` numbers the pushes of one group by ``(time, emitter_id)``; ties
+    ``base_url`` is one gateway for all, or a Column with each push's own. ``order`` numbers the pushes of one group at one gateway by ``(time, emitter_id)``; ties
     between emitters sharing a group are broken by ``emitter_id``.
     """
     from pyspark.sql import Window
 
-    with_path = pushes.withColumn("_path", push_path("job", "group_key"))
+    base = F.lit(base_url) if isinstance(base_url, str) else F.regexp_replace(base_url, r"/+\z", "")
+    with_path = pushes.withColumn("_path", push_path("job", "group_key")).withColumn("_url", F.concat(base, "_path"))
     # Order numbers come from a narrow projection (no bodies), then join back on the push identity.
-    w = Window.partitionBy("_path").orderBy(time_col, "emitter_id")
-    order = (with_path.select("_path", time_col, "emitter_id")
+    w = Window.partitionBy("_url").orderBy(time_col, "emitter_id")
+    order = (with_path.select("_url", time_col, "emitter_id")
              .withColumn("order", F.row_number().over(w)))
-    return (with_path.join(order, ["_path", time_col, "emitter_id"])
+    return (with_path.join(order, ["_url", time_col, "emitter_id"])
             .select("emitter_id", time_col, "job", "group_key", F.lit("POST").alias("method"),
-                    F.concat(F.lit(base_url), F.col("_path")).alias("url"), F.col("_path").alias("path"),
+                    F.col("_url").alias("url"), F.col("_path").alias("path"),
                     "order", "body"))
 
 
-def push_add(pushes: DataFrame, address: str = "127.0.0.1:9091", protocol: str = "http",
+def push_add(pushes: DataFrame, address: str | Column = "127.0.0.1:9091", protocol: str = "http",
              transport: Transport | None = None, time_col: str = "snapshot_ts") -> None:
-    """POST each body to its group path; one task per group, in time order within it."""
-    base = gateway_url(address, protocol)
+    """POST each body to its group path; one task per group, in time order within it.
+
+    ``address`` is one gateway for all pushes, or a Column with the URL of each push's own (``push_url`` of the sink settings).
+    """
+    base = gateway_url(address, protocol) if isinstance(address, str) else address
     send = transport or http_transport
     reqs = push_requests(pushes, base, time_col)
 
@@ -73,5 +77,5 @@ def push_add(pushes: DataFrame, address: str = "127.0.0.1:9091", protocol: str =
         for r in rows:
             send(r["method"], r["url"], r["body"].encode("utf-8"))
 
-    (reqs.repartition("path").sortWithinPartitions("path", "order")
+    (reqs.repartition("url").sortWithinPartitions("url", "order")
      .select("method", "url", "body").foreachPartition(send_partition))

@@ -57,3 +57,7 @@ class Tables:
     @cached_property
     def published_series(self) -> DataFrame:
         return self._read("published_series")
+
+    @cached_property
+    def push_log(self) -> DataFrame:
+        return self._read("push_log")
