@@ -24,9 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetry_frames.llm.store import stored
-from telemetry_frames.llm.words import Words, shingles, slices
+from telemetry_frames.llm.words import BLANKS, Words, mix, shingles, slices
 
 _TRIPLE = 3
+#: Every byte as it is, but any blank as a space.
+_ONE_BLANK = np.array([0x20 if b in BLANKS else b for b in range(256)], np.uint8)
 
 
 class WaveletTree:
@@ -39,7 +41,7 @@ class WaveletTree:
             before = np.concatenate([[0], np.cumsum(ones)]).astype(np.int32)
             zeros = len(symbols) - int(before[-1])
             self.levels.append((bit, before, zeros))
-            symbols = symbols[np.argsort(ones, kind="stable")]
+            symbols = np.concatenate([symbols[ones == 0], symbols[ones == 1]])
 
     def rank(self, symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the occurrences of each symbol in [low, high) lie once all levels have sorted the sequence by symbol."""
@@ -59,34 +61,45 @@ class PassageIndex:
         # Symbol 0 ends every passage; words are numbered from 1.
         text = np.insert(np.searchsorted(self.alphabet, words) + 1, ends, 0)
         owner = np.repeat(ids, sizes + 1)
-        # Suffixes are sorted by their first ``window`` words or more, by doubling; the text is cyclic.
-        order_of, length = text.astype(np.int64), 1
-        while length < window + 1:
-            pair = order_of * (len(text) + 1) + np.roll(order_of, -length)
-            order_of = np.unique(pair, return_inverse=True)[1].astype(np.int64)
-            length *= 2
-        suffixes = np.argsort(order_of, kind="stable")
+        # Suffixes are sorted by their first ``window`` words or more: ranks of short runs are packed into one number and
+        # ranked again until they cover that many. The text is cyclic.
+        rank, length = text.astype(np.int64), 1
+        while length <= window:
+            base, count, packed = int(rank.max()) + 1, 1, rank
+            while count * length <= window and base ** (count + 1) < 1 << 63:
+                packed, count = packed * base + np.roll(rank, -count * length), count + 1
+            length *= count
+            if length <= window:
+                rank = np.unique(packed, return_inverse=True)[1]
+        suffixes = np.argsort(packed)
         self.owner = owner[suffixes]
         self.bits = WaveletTree(text[suffixes - 1], len(self.alphabet) + 1)
         self.size = len(text)
 
-    def earliest(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Smallest document id that has the window at each of ``starts`` in ``words``; the largest integer where none has."""
+    def earliest(self, words: np.ndarray, starts: np.ndarray, own: np.ndarray | None = None) -> np.ndarray:
+        """Smallest document id that has the window at each of ``starts`` in ``words``; the largest integer where none has.
+
+        When the words searched are the indexed ones, ``own`` holds the document id of each start. A match narrowed down to one
+        place is then the window itself, and need not be followed further.
+        """
         symbols = np.searchsorted(self.alphabet, words)
         known = np.append(self.alphabet, 0)[symbols] == words
         low, high = np.zeros(len(starts), np.int64), np.full(len(starts), self.size)
-        alive = np.arange(len(starts))
+        out, alive = np.full(len(starts), np.iinfo(np.int64).max), np.arange(len(starts))
         for back in range(self.window)[::-1]:
             place = starts[alive] + back
             low[alive], high[alive] = self.bits.rank(symbols[place] + 1, low[alive], high[alive])
             high[alive] = np.where(known[place], high[alive], low[alive])
-            alive = alive[high[alive] > low[alive]]
-        out = np.full(len(starts), np.iinfo(np.int64).max)
+            matches = high[alive] - low[alive]
+            if own is not None:
+                alone = alive[matches == 1]
+                out[alone] = own[alone]
+            alive = alive[matches > (own is not None)]
         if len(alive):
             spans, back = np.unique(np.stack([low[alive], high[alive]], 1), axis=0, return_inverse=True)
             # Windows of one length have intervals that are equal or apart, so the minimum over each is a single pass.
             edges = np.append(spans.ravel(), self.size)
-            least = np.minimum.reduceat(np.append(self.owner, out.max()), edges)[:-1:2]
+            least = np.minimum.reduceat(np.append(self.owner, np.iinfo(np.int64).max), edges)[:-1:2]
             out[alive] = least[back.ravel()]
         return out
 
@@ -106,12 +119,29 @@ def _anchors(hashes: np.ndarray, rows: np.ndarray, window: int) -> tuple[np.ndar
     return starts[inside], least[inside].view(np.int64)
 
 
-def _removed(starts: np.ndarray, n: int, window: int) -> np.ndarray:
-    """Which of ``n`` words a window at one of ``starts`` covers."""
-    change = np.zeros(n + 1, np.int64)
-    np.add.at(change, starts, 1)
-    np.add.at(change, np.minimum(starts + window, n), -1)
-    return np.cumsum(change[:-1]) > 0
+def _runs(rows: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First place and length of every run of neighbouring windows with the same row and anchor."""
+    new = np.ones(len(rows), bool)
+    new[1:] = (rows[1:] != rows[:-1]) | (anchors[1:] != anchors[:-1])
+    first = np.flatnonzero(new)
+    return first, np.diff(np.append(first, len(rows)))
+
+
+def _without(words: Words, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, bytes, np.ndarray]:
+    """Number of words of each row, how many windows at ``starts`` cover, and the others joined by blanks, with each row's ends in them."""
+    n = len(words)
+    change = np.bincount(starts, minlength=n + 1) - np.bincount(starts + window, minlength=n + 1)
+    gone = np.cumsum(change[:n]) > 0
+    removed = np.diff(np.append(0, np.cumsum(gone))[words.rows])
+    kept = np.flatnonzero(~gone)
+    row = np.searchsorted(words.rows, kept, "right")
+    # A word that another one follows in its row takes the blank after it along.
+    begin, end = words.starts[kept], words.ends[kept] + np.append(row[1:] == row[:-1], False)[:len(kept)]
+    edges = np.zeros(len(words.data) + 1, np.int8)
+    edges[begin] += 1
+    edges[end] -= 1
+    data = _ONE_BLANK[words.data[np.cumsum(edges[:-1], dtype=np.int8) > 0]]
+    return np.diff(words.rows), removed, data.tobytes(), np.append(0, np.cumsum(end - begin))[np.searchsorted(kept, words.rows)]
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text", with_text: bool = True) -> DataFrame:
@@ -127,8 +157,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
         for batch in (part for whole in batches for part in slices(whole)):
             words = Words(batch.column("text"))
             starts, found = _anchors(words.hashes(), words.rows, window)
-            pairs = pd.DataFrame({"row": np.searchsorted(words.rows, starts, "right") - 1, "anchor": found})
-            pairs = pairs[(pairs != pairs.shift()).any(axis=1)].drop_duplicates()
+            row = np.searchsorted(words.rows, starts, "right") - 1
+            first, _ = _runs(row, found)
+            pairs = pd.DataFrame({"row": row[first], "anchor": found[first]}).drop_duplicates()
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(pairs["row"])), pa.array(pairs["anchor"])], ["id", "anchor"])
 
     held = docs.mapInArrow(anchors, "id long, anchor long")
@@ -143,14 +174,12 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
             starts, found = _anchors(hashes, words.rows, window)
             row = np.searchsorted(words.rows, starts, "right") - 1
             lists = batch.column("anchors")
-            keys = pd.MultiIndex.from_arrays([np.repeat(np.arange(len(batch)), lists.value_lengths()), lists.flatten().to_numpy()])
-            keep = pd.MultiIndex.from_arrays([row, found]).isin(keys)
-            starts, found, row = starts[keep], found[keep], row[keep]
-            # Neighbouring windows with the same anchor form one passage.
-            new = np.ones(len(starts), bool)
-            new[1:] = (starts[1:] != starts[:-1] + 1) | (found[1:] != found[:-1]) | (row[1:] != row[:-1])
-            first = np.flatnonzero(new)
-            size = np.diff(np.append(first, len(starts))) + window - 1
+            # Neighbouring windows with the same anchor form one passage. Rows and anchors are looked up as one number each.
+            first, size = _runs(row, found)
+            number = lambda row, anchor: anchor ^ mix(row.astype(np.uint64)).view(np.int64)
+            held = number(np.repeat(np.arange(len(batch)), lists.value_lengths()), lists.flatten().to_numpy())
+            keep = pd.Index(number(row[first], found[first])).isin(held)
+            first, size = first[keep], size[keep] + window - 1
             ends = np.cumsum(size)
             place = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[first] - (ends - size), size)
             yield pa.RecordBatch.from_arrays(
@@ -175,27 +204,26 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
         windows = sizes - window + 1
         ends = np.cumsum(windows)
         starts = np.arange(ends[-1]) + np.repeat(begin - (ends - windows), windows)
-        least = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(index.earliest(words, starts)))
+        least = index.earliest(words, starts, np.repeat(table.column("id").to_numpy(), windows))
+        least = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(least))
         for batch in pa.table([table.column("passage"), least], ["passage", "least"]).to_batches(10_000):
             yield batch
 
     earliest = stored(distinct.repartition("anchor").mapInArrow(search, "passage long, least array<long>"))
     repeated = (found.select("id", "start", "passage").join(earliest, "passage")
-                .select("id", F.explode(F.filter(F.transform("least", lambda x, i: F.when(x < F.col("id"), F.col("start") + i)), lambda x: x.isNotNull())).alias("start"))
-                .groupBy("id").agg(F.collect_list("start").alias("starts")))
+                .select("id", F.filter(F.transform("least", lambda x, i: F.when(x < F.col("id"), F.col("start") + i)), lambda x: x.isNotNull()).alias("starts"))
+                .where(F.size("starts") > 0).groupBy("id").agg(F.flatten(F.collect_list("starts")).alias("starts")))
 
-    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
-            words, out = Words(batch.column("text")), []
-            data = words.data.tobytes()
-            for i, starts in enumerate(batch.column("starts")):
-                own = slice(words.rows[i], words.rows[i + 1])
-                begin, end = words.starts[own], words.ends[own]
-                gone = _removed(np.array(starts.as_py() or [], np.int64), len(begin), window)
-                kept = b" ".join([data[a:b] for a, b in zip(begin[~gone].tolist(), end[~gone].tolist(), strict=True)])
-                out.append((len(begin), int(gone.sum()), hashlib.sha256(kept).hexdigest(), kept.decode() if with_text else None))
-            columns = [pa.array(x, kind) for x, kind in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.string(), pa.string()), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "n_words", "n_removed", "kept_sha256", "kept_text"])
+            words, lists = Words(batch.column("text")), batch.column("starts")
+            first = np.repeat(words.rows[:-1], lists.value_lengths().fill_null(0).to_numpy())
+            n, removed, data, ends = _without(words, lists.flatten().to_numpy() + first, window)
+            kept = [data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(n), pa.array(removed), pa.array([hashlib.sha256(x).hexdigest() for x in kept], pa.string()),
+                 pa.array([x.decode() for x in kept] if with_text else [None] * len(kept), pa.string())],
+                ["id", "n_words", "n_removed", "kept_sha256", "kept_text"])
 
     done = docs.join(repeated, "id", "left").mapInArrow(rewrite, "id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
     done = done.withColumn("id", F.nullif("id", F.lit(last))).withColumnRenamed("id", id_col)
