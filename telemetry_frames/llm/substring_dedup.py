@@ -147,11 +147,13 @@ def _without(words: Words, starts: np.ndarray, window: int) -> tuple[np.ndarray,
 def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text", with_text: bool = True) -> DataFrame:
     """One row per document: id, ``n_words``, ``n_removed``, ``kept_sha256``, and ``kept_text`` if asked for.
 
-    Words are runs of anything but blanks and stay unchanged; those kept are joined by one blank. Null and empty texts have no words. Ids are whole numbers and unique;
+    Words are runs of anything but blanks and stay unchanged; those kept are joined by one blank. Null and empty texts have no words. Ids are whole numbers. They only say which
+    document is earlier: rows with the same id are documents of their own, none earlier than the other, and
     rows with a null id count as later than all others.
     """
-    last = np.iinfo(np.int64).max
-    docs = docs.select(F.coalesce(F.col(id_col), F.lit(last)).cast("long").alias("id"), F.col(text_col).alias("text"))
+    # Stored, so that a row keeps its number in every step.
+    docs = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("own_id"), F.col(text_col).alias("text")))
+    docs = docs.withColumn("id", F.coalesce("own_id", F.lit(np.iinfo(np.int64).max)))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
@@ -160,12 +162,13 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
             row = np.searchsorted(words.rows, starts, "right") - 1
             first, _ = _runs(row, found)
             pairs = pd.DataFrame({"row": row[first], "anchor": found[first]}).drop_duplicates()
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(pairs["row"])), pa.array(pairs["anchor"])], ["id", "anchor"])
+            row = pa.array(pairs["row"])
+            yield pa.RecordBatch.from_arrays([batch.column("row").take(row), batch.column("id").take(row), pa.array(pairs["anchor"])], ["row", "id", "anchor"])
 
-    held = docs.mapInArrow(anchors, "id long, anchor long")
+    held = docs.mapInArrow(anchors, "row long, id long, anchor long")
     held = stored(held)
     shared = stored(held.groupBy("anchor").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("anchor"))
-    wanted = held.join(shared, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
+    wanted = held.join(shared, "anchor").groupBy("row").agg(F.collect_list("anchor").alias("anchors"))
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
@@ -183,11 +186,11 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
             ends = np.cumsum(size)
             place = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[first] - (ends - size), size)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(row[first])), pa.array(found[first]), pa.array(starts[first] - words.rows[row[first]]),
+                [batch.column("row").take(pa.array(row[first])), batch.column("id").take(pa.array(row[first])), pa.array(found[first]), pa.array(starts[first] - words.rows[row[first]]),
                  pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array((hashes[place] >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
-                ["id", "anchor", "start", "words"])
+                ["row", "id", "anchor", "start", "words"])
 
-    found = docs.join(wanted, "id").mapInArrow(passages, "id long, anchor long, start long, words array<int>")
+    found = docs.join(wanted, "row").mapInArrow(passages, "row long, id long, anchor long, start long, words array<int>")
     found = stored(found.withColumn("passage", F.xxhash64("anchor", "words")))
     # A passage that many documents share is indexed once, under the smallest id.
     distinct = found.groupBy("anchor", "passage").agg(F.min("id").alias("id"), F.first("words").alias("words"))
@@ -210,9 +213,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
             yield batch
 
     earliest = stored(distinct.repartition("anchor").mapInArrow(search, "passage long, least array<long>"))
-    repeated = (found.select("id", "start", "passage").join(earliest, "passage")
-                .select("id", F.filter(F.transform("least", lambda x, i: F.when(x < F.col("id"), F.col("start") + i)), lambda x: x.isNotNull()).alias("starts"))
-                .where(F.size("starts") > 0).groupBy("id").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+    repeated = (found.select("row", "id", "start", "passage").join(earliest, "passage")
+                .select("row", F.filter(F.transform("least", lambda x, i: F.when(x < F.col("id"), F.col("start") + i)), lambda x: x.isNotNull()).alias("starts"))
+                .where(F.size("starts") > 0).groupBy("row").agg(F.flatten(F.collect_list("starts")).alias("starts")))
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
@@ -221,10 +224,10 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
             n, removed, data, ends = _without(words, lists.flatten().to_numpy() + first, window)
             kept = [data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(n), pa.array(removed), pa.array([hashlib.sha256(x).hexdigest() for x in kept], pa.string()),
+                [batch.column("own_id"), pa.array(n), pa.array(removed), pa.array([hashlib.sha256(x).hexdigest() for x in kept], pa.string()),
                  pa.array([x.decode() for x in kept] if with_text else [None] * len(kept), pa.string())],
                 ["id", "n_words", "n_removed", "kept_sha256", "kept_text"])
 
-    done = docs.join(repeated, "id", "left").mapInArrow(rewrite, "id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
-    done = done.withColumn("id", F.nullif("id", F.lit(last))).withColumnRenamed("id", id_col)
+    done = docs.join(repeated, "row", "left").mapInArrow(rewrite, "id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
+    done = done.withColumnRenamed("id", id_col)
     return done if with_text else done.drop("kept_text")

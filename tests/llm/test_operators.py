@@ -63,6 +63,16 @@ def test_repeated_passages_go_from_later_documents_only(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256, r.kept_text) for r in rows} == expected
 
 
+def test_rows_without_an_id_or_with_the_same_one_lose_only_their_own_repeats(spark):
+    draw, passage = random.Random(4), [f"shared{i}" for i in range(15)]
+    rows = [(1, passage), (None, words(draw, 20) + passage), (None, passage + words(draw, 40)), (None, words(draw, 14)),
+            (2, words(draw, 3) + passage), (2, words(draw, 30)), (2, passage + words(draw, 9))]
+    table = spark.createDataFrame([(i, " ".join(own)) for i, own in rows], "doc_id long, text string")
+    expected = [(i, len(own), " ".join(own if i == 1 else [x for x in own if x not in passage])) for i, own in rows]
+    found = [(r.doc_id, r.n_words, r.kept_text) for r in substring_dedup.drop_repeated_passages(table).collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 def test_edited_benchmark_items_are_found(spark):
     draw = random.Random(3)
     item = words(draw, 30)
