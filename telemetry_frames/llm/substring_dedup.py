@@ -6,6 +6,10 @@ windows are dealt to shards by anchor and every shard holds all that may be equa
 one document only are dropped before any text moves. Words travel as 32-bit hashes,
 so a window is compared by 13 of them.
 
+A line that many documents hold in different surroundings gives its anchor a passage for each of them. The windows of
+such an anchor are dealt one by one, by a hash of the whole window, and need no index: equal ones meet in
+an aggregate. So no shard grows with the number of documents that share a line.
+
 Each shard indexes its passages as an FM-index: the Burrows-Wheeler transform of their words, stored as a wavelet tree of bits.
 Passages stream through it by backward search, which follows each place's match to the left for as
 long as the index has it. Places whose match reaches the threshold are reported with
@@ -23,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telemetry_frames.llm.groups import with_group_values
 from telemetry_frames.llm.store import stored
 from telemetry_frames.llm.words import BLANKS, Words, mix, shingles, slices
 
@@ -144,12 +149,15 @@ def _without(words: Words, starts: np.ndarray, window: int) -> tuple[np.ndarray,
     return np.diff(words.rows), removed, data.tobytes(), np.append(0, np.cumsum(end - begin))[np.searchsorted(kept, words.rows)]
 
 
-def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text", with_text: bool = True) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text", with_text: bool = True,
+                           shard_words: int = 1 << 20) -> DataFrame:
     """One row per document: id, ``n_words``, ``n_removed``, ``kept_sha256``, and ``kept_text`` if asked for.
 
     Words are runs of anything but blanks and stay unchanged; those kept are joined by one blank. Null and empty texts have no words. Ids are whole numbers. They only say which
     document is earlier: rows with the same id are documents of their own, none earlier than the other, and
     rows with a null id count as later than all others.
+
+    An index holds about ``shard_words`` words. Anchors whose passages have more than a sixteenth of that are dealt by window.
     """
     # Stored, so that a row keeps its number in every step.
     docs = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("own_id"), F.col(text_col).alias("text")))
@@ -192,14 +200,22 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
 
     found = docs.join(wanted, "row").mapInArrow(passages, "row long, id long, anchor long, start long, words array<int>")
     found = stored(found.withColumn("passage", F.xxhash64("anchor", "words")))
-    # A passage that many documents share is indexed once, under the smallest id.
-    distinct = found.groupBy("anchor", "passage").agg(F.min("id").alias("id"), F.first("words").alias("words"))
+    # Words to index in all (under a null anchor), and of every anchor that has too many for one shard.
+    counted = found.select("anchor", "passage", F.size("words").alias("n")).distinct().groupBy("anchor").agg(F.sum("n").alias("n"))
+    counted = stored(counted.groupBy(F.when(F.col("n") > shard_words // 16, F.col("anchor")).alias("anchor")).agg(F.sum("n").alias("n")))
+    frequent = counted.where(F.col("anchor").isNotNull()).select("anchor")
+    total = counted.where(F.col("anchor").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // shard_words))
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        """A passage that many documents share is searched once, under the smallest id."""
+        return rows.groupBy("anchor", "passage").agg(F.min("id").alias("id"), F.first("words").alias("words"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not len(table):
+        batches = [batch for batch in batches if len(batch)]
+        if not batches:
             return
-        table = table.combine_chunks()
+        table = pa.Table.from_batches(batches).combine_chunks()
         lists = table.column("words").chunk(0)
         words, sizes = lists.flatten().to_numpy().view(np.uint32), lists.value_lengths().to_numpy()
         index = PassageIndex(words, sizes, table.column("id").to_numpy(), window)
@@ -212,7 +228,25 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
         for batch in pa.table([table.column("passage"), least], ["passage", "least"]).to_batches(10_000):
             yield batch
 
-    earliest = stored(distinct.repartition("anchor").mapInArrow(search, "passage long, least array<long>"))
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("words")
+            sizes = lists.value_lengths().to_numpy()
+            every = shingles(lists.flatten().to_numpy().view(np.uint32).astype(np.uint64), window)
+            count = sizes - window + 1
+            row = np.repeat(np.arange(len(batch)), count)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            hashes = every[place + (np.cumsum(sizes) - sizes)[row]].view(np.int64)
+            row = pa.array(row)
+            yield pa.RecordBatch.from_arrays([batch.column(x).take(row) for x in ("anchor", "passage", "id")] + [pa.array(place), pa.array(hashes)],
+                                             ["anchor", "passage", "id", "place", "window"])
+
+    earliest = distinct(found.join(frequent, "anchor", "left_anti")).repartition(shards, "anchor").mapInArrow(search, "passage long, least array<long>")
+    if not frequent.isEmpty():
+        single = stored(distinct(found.join(frequent, "anchor", "left_semi")).mapInArrow(windows, "anchor long, passage long, id long, place long, window long"))
+        single = with_group_values(single, ["anchor", "window"], F.xxhash64("passage", "place"), least=(F.min, "id"))
+        earliest = earliest.unionAll(single.groupBy("passage").agg(F.array_sort(F.collect_list(F.struct("place", "least")))["least"].alias("least")))
+    earliest = stored(earliest)
     repeated = (found.select("row", "id", "start", "passage").join(earliest, "passage")
                 .select("row", F.filter(F.transform("least", lambda x, i: F.when(x < F.col("id"), F.col("start") + i)), lambda x: x.isNotNull()).alias("starts"))
                 .where(F.size("starts") > 0).groupBy("row").agg(F.flatten(F.collect_list("starts")).alias("starts")))

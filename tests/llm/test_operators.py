@@ -73,6 +73,23 @@ def test_rows_without_an_id_or_with_the_same_one_lose_only_their_own_repeats(spa
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_a_line_in_many_surroundings_does_not_fill_one_index(spark, monkeypatch):
+    draw, line = random.Random(5), [f"line{i}" for i in range(5)]
+    texts = [words(draw, 15) + line + words(draw, 15) for _ in range(300)]
+    texts += [words(draw, 4) + texts[i][9:24] + words(draw, 4) for i in range(0, 300, 7)] + [line * 9, line * 12]
+    table = docs(spark, [" ".join(x) for x in texts])
+    whole = substring_dedup.drop_repeated_passages(table).collect()
+
+    class Bounded(substring_dedup.PassageIndex):
+        def __init__(self, words, *rest):
+            assert len(words) < 2000
+            super().__init__(words, *rest)
+
+    monkeypatch.setattr(substring_dedup, "PassageIndex", Bounded)
+    assert sorted(substring_dedup.drop_repeated_passages(table, shard_words=1600).collect()) == sorted(whole)
+    assert sum(r.n_removed > 0 for r in whole) == 44
+
+
 def test_edited_benchmark_items_are_found(spark):
     draw = random.Random(3)
     item = words(draw, 30)
