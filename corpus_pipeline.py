@@ -22,9 +22,14 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that can be told; those without text or letters go."""
-    rows = _whole_rows(docs)
-    found = language_id.identify(rows, language_id.train_on(docs), carry=("row",))
+    """Documents in a language that can be told; those without text or letters go.
+
+    Where no document has a language to learn from, all others stay.
+    """
+    net = language_id.train_on(docs)
+    if net is None:
+        return docs.where(F.col("text").rlike(language_id.LETTER))
+    found = language_id.identify(_whole_rows(docs), net, carry=("row",))
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("row.*")
 
 

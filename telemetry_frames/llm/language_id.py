@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from telemetry_frames.llm.words import slices
 
 UNKNOWN = "und"
+LETTER = r"\p{L}"
 _LANES = 4096
 
 
@@ -123,7 +124,7 @@ def train_on(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang"
     """
     key = F.xxhash64(text_col)
     start = F.pmod(key, F.greatest(F.length(text_col) - excerpt, F.lit(1))).cast("int") + 1
-    rows = (labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
+    rows = (labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(LETTER))
             .select(key.alias("key"), F.col(lang_col).alias("lang"), F.substring(text_col, start, F.lit(excerpt)).alias("text"))
             .orderBy("key", "lang").limit(max_documents).collect())
     return train([r.text.encode() for r in rows], [r.lang for r in rows], **options) if rows else None
@@ -159,7 +160,7 @@ def identify(docs: DataFrame, net: ByteGru | None, id_col: str = "doc_id", text_
                 [batch.column("carried"), batch.column("lettered"), pa.array(np.array(net.languages, object)[found.argmax(1)], pa.string()), pa.array(found.max(1))],
                 ["carried", "lettered", "lang_pred", "score"])
 
-    rows = docs.select(F.struct(id_col, *carry).alias("carried"), F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("lettered"), F.col(text_col).alias("text"))
+    rows = docs.select(F.struct(id_col, *carry).alias("carried"), F.coalesce(F.col(text_col).rlike(LETTER), F.lit(False)).alias("lettered"), F.col(text_col).alias("text"))
     if net is None:
         return rows.select("carried.*", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     schema = f"carried {rows.schema['carried'].dataType.simpleString()}, lettered boolean, lang_pred string, score double"
