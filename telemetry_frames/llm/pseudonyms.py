@@ -19,8 +19,13 @@ PATTERNS = {
     "date": r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\d/-])",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
+    # Numbers without a country code: three, three and four digits, or a leading zero. Ten digits in a row without one may be anything.
+    "national": r"(?<![\w+.,/:-])(?:(?:1[ .-])?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}"
+                r"|(?:\(0[1-9]\d{1,4}\) ?|\(0[1-9]\) ?\d|0[1-9]\d{1,4}[ /-])\d(?:[ -]?\d){5,8}|0[1-9](?<gap>[ .-]?)\d{2}(?:\k<gap>\d{2}){3})(?!\w|[.-]\d)",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
 }
+#: How card numbers are grouped, longest first. Other numbers, such as an expiry date, may stand right beside them.
+CARD_GROUPS = [r"\d{13,19}", *("[ -]".join(rf"\d{{{n}}}" for n in sizes) for sizes in ((4, 4, 4, 4, 3), (4, 4, 4, 4), (4, 6, 5), (4, 6, 4)))]
 #: Dates are permuted within the 73,000 days from this one on; others stay as they are.
 FIRST_DAY = "1900-01-01"
 
@@ -64,6 +69,14 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), n), F.lit(0), lambda total, i: total + term(i))
 
 
+def _cards(text: Column) -> Column:
+    """Valid card numbers in ``text``: whole runs of digits, and parts of longer runs that are grouped like a card."""
+    parts = [F.regexp_extract_all(text, F.lit(rf"(?<!\d)(?<![^\d]-)(?<!^-)(?=({groups})(?!\d|-(?!\d)))"), F.lit(1)) for groups in CARD_GROUPS]
+    every = F.concat(F.regexp_extract_all(text, F.lit(PATTERNS["card"]), F.lit(0)), *parts)
+    valid = F.array_distinct(F.filter(every, lambda x: _luhn(F.regexp_replace(x, r"\D", "")) % 10 == 0))
+    return F.when(text.rlike(r"\d(?:[ -]?\d){12}"), valid).otherwise(F.array().cast("array<string>"))
+
+
 def pseudonym(found: Column, key: str) -> Column:
     """What stands in for one match of ``PATTERNS``; a match that is no valid value stays as it is."""
     digits, secret = F.regexp_replace(found, r"\D", ""), lambda kind: F.lit(f"{key}/{kind}")
@@ -81,15 +94,18 @@ def pseudonym(found: Column, key: str) -> Column:
     moved = permute(number, 65536, 65536, secret("address"))
     address = F.array_join(F.transform(F.array(*[F.lit(256**i) for i in (3, 2, 1, 0)]), lambda x: F.pmod(F.floor(moved / x), F.lit(256)).cast("string")), ".")
     iso = found.contains("-")
-    day = F.datediff(F.coalesce(F.try_to_timestamp(found, F.lit("yyyy-MM-dd")), F.try_to_timestamp(found, F.lit("dd/MM/yyyy"))).cast("date"), F.lit(FIRST_DAY).cast("date"))
+    read = lambda form: F.try_to_timestamp(found, F.lit(form))
+    # A date that can be read both ways has its day first.
+    day = F.datediff(F.coalesce(*[read(form) for form in ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy")]).cast("date"), F.lit(FIRST_DAY).cast("date"))
     other = F.date_add(F.lit(FIRST_DAY).cast("date"), permute(day.cast("long"), 200, 365, secret("date")).cast("int"))
-    date = F.when(iso, F.date_format(other, "yyyy-MM-dd")).otherwise(F.date_format(other, "dd/MM/yyyy"))
+    date = F.when(iso, F.date_format(other, "yyyy-MM-dd")).when(read("dd/MM/yyyy").isNull(), F.date_format(other, "MM/dd/yyyy")).otherwise(F.date_format(other, "dd/MM/yyyy"))
     return (F.when(is_a("mail"), F.concat(letters(user, "mail"), F.substring(found, F.length(user) + 1, F.length(found))))
             .when(is_a("key"), F.concat(F.lit("AKIA"), F.upper(letters(F.substring(found, 5, 16), "key"))))
             .when(is_a("phone"), _with_digits(found, phone))
             .when(is_a("date"), F.when(day.between(0, 72_999), date).otherwise(found))
             .when(is_a("social"), _with_digits(found, _permuted_digits(digits, secret("social"))))
             .when(is_a("address"), F.when(F.forall(octets, lambda x: x < 256), address).otherwise(found))
+            .when(is_a("national"), _with_digits(found, phone))
             .when(is_a("card"), F.when(_luhn(digits) % 10 == 0, _with_digits(found, card)).otherwise(found))
             .otherwise(found))
 
@@ -99,11 +115,14 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: s
 
     Null texts stay null with a count of 0. All other columns pass through; one named ``count_col`` is replaced.
     """
-    anywhere = "|".join(PATTERNS.values())
-    text = F.col(text_col)
-    found = docs.withColumn("_found", F.coalesce(F.regexp_extract_all(text, F.lit(anywhere), F.lit(0)), F.array().cast("array<string>")))
+    others = "|".join(pattern for kind, pattern in PATTERNS.items() if kind != "card")
+    text, cards, anywhere = F.col(text_col), F.col("_cards"), F.col("_anywhere")
+    # A check digit is beyond a pattern, so each text's valid card numbers are searched as they are written.
+    found = docs.withColumn("_cards", _cards(text)).withColumn(
+        "_anywhere", F.when(F.size(cards) > 0, F.concat(F.lit(r"(?<!\d)(?:"), F.array_join(cards, "|"), F.lit(rf")(?!\d)|{others}"))).otherwise(others))
+    found = found.withColumn("_found", F.coalesce(F.regexp_extract_all(text, anywhere, F.lit(0)), F.array().cast("array<string>")))
     found = found.withColumn("_instead", F.transform("_found", lambda x: pseudonym(x, key)))
     changed = F.size(F.filter(F.zip_with("_found", "_instead", lambda a, b: a != b), lambda x: x))
     return (found.withColumn(count_col, changed)
             .withColumn(text_col, F.when(F.size("_found") == 0, text).otherwise(_woven(F.split(text, anywhere, -1), F.col("_instead"))))
-            .drop("_found", "_instead"))
+            .drop("_cards", "_anywhere", "_found", "_instead"))

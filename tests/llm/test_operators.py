@@ -119,6 +119,23 @@ def test_pseudonyms_permute_their_format(spark):
     assert [rows[i].n_replaced for i in range(5)] == [1, 1, 0, 0, 0] and [rows[i].text for i in (2, 3, 4)] == texts[2:]
 
 
+def test_personal_numbers_are_found_beside_others_and_in_national_forms(spark):
+    card = "4111 1111 1111 1111"  # a well-known number for trying out payments; all others are made up
+    forms = ["{} 12/27", "{} 123", "12 {}", "1234 {} 2026-01-02", "{}-12"]
+    phones = ["(415) 555-0123", "415-555-0123", "1 415 555 0123", "0171 1234567", "030/12345678", "06 12 34 56 78", "020 7946 0958"]
+    dates = ["12/25/2020", "25/12/2020"]
+    left = ["01-02-2026 12:30", "4111 1111 1111 1112 12", "1.0123456789", "13/13/2020", "10 20 30 40 50"]
+    texts = [card, *[x.format(card) for x in forms], *[f"on {x}, or" for x in phones + dates], *left]
+    rows = {r.doc_id: r for r in pseudonyms.pseudonymize(docs(spark, texts), "key").collect()}
+    for i, form in enumerate(forms, 1):
+        assert rows[i].text.startswith(form.format(rows[0].text)[:20]) and card not in rows[i].text, texts[i]
+    at = len(forms) + 1
+    assert [texts[i] for i in range(at, at + len(phones + dates)) if rows[i].n_replaced != 1 or rows[i].text == texts[i]] == []
+    month_first, day_first = (rows[at + len(phones) + i].text[3:13].split("/") for i in (0, 1))
+    assert month_first == [day_first[1], day_first[0], day_first[2]]
+    assert [rows[i].text for i in range(len(texts) - len(left), len(texts))] == left
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = "2026-01-0{} 00:00:00"
     rows = [(1, "http://A.org/x", day.format(1), 200, {"ETag": "a", "Content-Length": "5"}), (2, "http://a.org/x/", day.format(3), 200, {"ETag": "b"}),
