@@ -3,7 +3,7 @@
 The network reads windows of a text's bytes in both directions and gives every
 position a probability for each language; a document's probabilities are the
 means over all its positions. It is trained here, in numpy, by backpropagation
-through time on a bounded sample of labelled documents.
+through time on a bounded sample of labelled documents of every language.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetry_frames.llm.words import slices
@@ -117,17 +117,21 @@ def train(texts: list[bytes], labels: list[str], window: int = 48, steps: int =
     return net
 
 
-def train_on(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_documents: int = 4000, excerpt: int = 600, **options) -> ByteGru | None:
-    """A network trained on at most ``max_documents`` excerpts of documents with a language, or None without any.
+def train_on(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_per_language: int = 1000, excerpt: int = 600, **options) -> ByteGru | None:
+    """A network trained on excerpts of documents with a language, or None without any.
 
-    Which documents, and which part of each, follows from a hash of the text.
+    Every language gives at most ``max_per_language`` excerpts, each of another text, so neither a rare language nor one
+    with many copies of a text is lost. Which texts, and which part of each, follows from a hash of the text.
     """
-    key = F.xxhash64(text_col)
-    start = F.pmod(key, F.greatest(F.length(text_col) - excerpt, F.lit(1))).cast("int") + 1
     rows = (labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(LETTER))
-            .select(key.alias("key"), F.col(lang_col).alias("lang"), F.substring(text_col, start, F.lit(excerpt)).alias("text"))
-            .orderBy("key", "lang").limit(max_documents).collect())
-    return train([r.text.encode() for r in rows], [r.lang for r in rows], **options) if rows else None
+            .select(F.xxhash64(text_col).alias("key"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")))
+    # Texts are chosen by their hashes alone; only the excerpts of those chosen move.
+    chosen = (rows.select("lang", "key").distinct().withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("key")))
+              .where(F.col("place") <= max_per_language).select("lang", "key"))
+    start = F.pmod("key", F.greatest(F.length("text") - excerpt, F.lit(1))).cast("int") + 1
+    found = (rows.join(F.broadcast(chosen), ["lang", "key"]).groupBy("lang", "key").agg(F.min(F.substring("text", start, F.lit(excerpt))).alias("text"))
+             .orderBy("key", "lang").collect())
+    return train([r.text.encode() for r in found], [r.lang for r in found], **options) if found else None
 
 
 def _pooled(net: ByteGru, texts: pa.Array, window: int) -> np.ndarray:
