@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetry_frames.llm import decontamination, exact_dedup, filter_audit, language_id, near_dedup, packing, pseudonyms, substring_dedup, token_output, url_filter
+from telemetry_frames.llm import collocations, decontamination, exact_dedup, filter_audit, language_id, near_dedup, packing, pseudonyms, substring_dedup, token_output, url_filter
 
 URL_RULES: list[url_filter.Rule] = [
     ("allow", "org", "/"),
@@ -86,3 +86,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five quality filters remove in every order, per language, and each one's fair share."""
     return filter_audit.audit_text_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language that stand together most firmly."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
