@@ -26,7 +26,7 @@ from telemetry_frames.llm.words import LOWER, Words, mix, slices
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _BASE = 0x9E3779B97F4A7C15
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 8 << 20
 
 
 class Runs:
@@ -39,7 +39,7 @@ class Runs:
         self.row = np.repeat(np.arange(len(batch)), np.diff(self.words.rows))
         ends = np.isin(np.arange(256, dtype=np.uint8), np.frombuffer(PIECE_ENDS, np.uint8))
         # Both numbers only grow, so two words have the same sum just if they are in the same row and piece.
-        self.piece = np.cumsum(ends[self.words.data], dtype=np.int64)[self.words.starts] + self.row
+        self.piece = np.searchsorted(np.flatnonzero(ends[self.words.data]), self.words.starts) + self.row
         powers = lambda base: np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]))
         self.prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.hashes * powers(_BASE)[:n])])
         self.back = powers(pow(_BASE, -1, 1 << 64))
