@@ -26,7 +26,7 @@ from telemetry_frames.llm.words import LOWER, Words, mix, slices
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _BASE = 0x9E3779B97F4A7C15
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 class Runs:

@@ -7,12 +7,7 @@ inverted lists, which keeps the lists of frequent phrases out without dropping a
 pair. Pairs from the lists are filtered by the similarity that their joint sketch
 estimates, and the rest is decided on the full shingle sets.
 
-Groups of thousands of copies never expand into all their pairs. Documents with
-equal shingle sets count as one. Every list compares its members with its first and its most
-central one. What is left are pairs whose ends are still in different components,
-since further links inside a component change nothing. Short lists give all
-of them. In longer ones, such a pair must have shingles in common that the
-centre lacks, and new lists are made of those.
+Documents with equal shingle sets count as one, and groups of thousands of copies never expand into all their pairs.
 """
 
 from __future__ import annotations
@@ -21,10 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_frames.llm.groups import components
+from telemetry_frames.llm.links import linked, rarest
 from telemetry_frames.llm.store import stored
 from telemetry_frames.llm.words import LOWER, Words, mix, row_shingles, slices
 
@@ -52,32 +47,8 @@ def sketches(docs: DataFrame, size: int, k: int) -> DataFrame:
     return docs.mapInArrow(sketch, f"id {dict(docs.dtypes)['id']}, n long, sum1 long, sum2 long, sketch array<long>")
 
 
-def _comparable(n: Column, other: Column, percent: int) -> Column:
-    """Sets so different in size can't be similar enough."""
-    return 100 * F.least(n, other) >= percent * F.greatest(n, other)
-
-
-def _rarest(values: DataFrame) -> DataFrame:
-    """Inverted lists (``value``, ``id``, ``n``, ``weight``) in which any two similar documents meet.
-
-    ``values`` holds one row per document and value, with the document's number of values ``k`` and the number
-    ``overlap`` that it has in common with any similar one. Of the values in order of frequency, the first
-    ``k - overlap + 1`` are enough. ``weight`` is higher the more its values occur elsewhere, so
-    the original of many edited copies has the highest among them.
-    """
-    shared = stored(values.groupBy("value").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1"))
-    rarest = (values.join(shared, "value").groupBy("id", "n", "k", "overlap")
-              .agg(F.sort_array(F.collect_list(F.struct("documents", "value"))).alias("found"))
-              # Values of one document only come first; they take up places but have no list.
-              .withColumn("places", F.col("k") - F.greatest("overlap", F.lit(1)) + 1 - (F.col("k") - F.size("found"))))
-    weight = F.aggregate("found", F.lit(0).cast("long"), lambda sum, x: sum + F.round(F.log2(x.documents) * 1000).cast("long"))
-    return (rarest.where("places > 0")
-            .select("id", "n", weight.alias("weight"), F.explode(F.slice("found", F.lit(1), F.col("places").cast("int"))).alias("found"))
-            .select("found.value", "id", "n", "weight"))
-
-
 def _sketch_values(sets: DataFrame, percent: int, k: int) -> DataFrame:
-    """Input of ``_rarest`` from sketches."""
+    """Input of ``rarest`` from sketches."""
     own, share = F.size("sketch"), percent / 100
     # Sure if a similar document's sketch must be its whole set as well, else almost sure.
     overlap = (F.when(F.col("n") <= share * k, F.ceil(percent * own / 100))
@@ -85,53 +56,8 @@ def _sketch_values(sets: DataFrame, percent: int, k: int) -> DataFrame:
     return sets.select("id", "n", own.alias("k"), overlap.alias("overlap"), F.explode("sketch").alias("value"))
 
 
-def _texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """``a`` and ``b`` with their texts, ``left`` and ``right``."""
-    return (pairs.join(docs.withColumnsRenamed({"id": "a", "text": "left"}), "a")
-            .join(docs.withColumnsRenamed({"id": "b", "text": "right"}), "b").select("a", "b", "left", "right"))
-
-
-def _shingle_pairs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple]:
-    """Batches of text pairs with both sides' shingles: (batch, row, value, whether on the left, whether on both sides)."""
-    for batch in (part for whole in batches for part in slices(whole, "left")):
-        sides = []
-        for column in ("left", "right"):
-            words = Words(batch.column(column), LOWER)
-            values, rows = row_shingles(words, words.hashes(), size)
-            sides.append((np.repeat(np.arange(len(batch)), np.diff(rows)), values, np.full(len(values), column == "left")))
-        row, values, left = (np.concatenate(x) for x in zip(*sides, strict=True))
-        order = np.lexsort((values, row))
-        row, values, left = row[order], values[order], left[order]
-        same = np.append((row[1:] == row[:-1]) & (values[1:] == values[:-1]), False)
-        yield batch, row, values, left, same | np.roll(same, 1)
-
-
-def _additions(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The shingles (``added``) of each ``b`` (``id``) that ``a``, the centre of its list, lacks.
-
-    Let x and y be similar, and x not similar to a. With s = percent / (100 + percent), |x & y| >= s * (|x| + |y|) and
-    |x & a| < s * (|x| + |a|). If y is no smaller than a, both thus have something in common outside a: at
-    least what ``common``, the size of |x & a|, leaves over. A smaller y may do without up to a size of ``alone`` (0 if x is similar to a).
-    """
-    def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, row, values, left, both in _shingle_pairs(batches, size):
-            count = lambda mask: np.bincount(row[mask], minlength=len(batch))
-            own, centre, common = count(~left), count(left), count(both & left)
-            apart = 100 * common < percent * (own + centre - common)
-            alone = np.where(apart, np.minimum(common * (100 + percent) // percent - own, centre - 1), 0)
-            added = ~left & ~both
-            ends = np.cumsum(np.concatenate([[0], count(added)]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(own), pa.array(np.diff(ends)), pa.array(common), pa.array(alone),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[added].view(np.int64)))],
-                ["a", "id", "n", "k", "common", "alone", "added"])
-
-    kind = dict(pairs.dtypes)["a"]
-    return _texts(pairs, docs).mapInArrow(subtract, f"a {kind}, id {kind}, n long, k long, common long, alone long, added array<long>")
-
-
-def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int, k: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) that are similar enough: by the estimate first, then by their full sets."""
+def _likely(pairs: DataFrame, sets: DataFrame, percent: int, k: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) that are similar enough by the estimate of their joint sketch."""
     side = sets.select("id", "sketch")
     known = (pairs.join(side.withColumnsRenamed({"id": "a", "sketch": "left"}), "a")
              .join(side.withColumnsRenamed({"id": "b", "sketch": "right"}), "b"))
@@ -139,28 +65,11 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, perc
     both = F.size(F.array_intersect(F.array_intersect("left", "right"), "joint"))
     share = percent / 100
     likely = both >= F.size("joint") * share - MARGIN * F.sqrt(F.size("joint") * share * (1 - share))
-    likely_pairs = stored(known.withColumn("joint", joint).where(likely).select("a", "b"))
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, row, _, left, both in _shingle_pairs(batches, size):
-            common = np.bincount(row[both & left], minlength=len(batch))
-            union = np.bincount(row, minlength=len(batch)) - common
-            yield batch.select(["a", "b"]).filter(pa.array((100 * common >= percent * union) & (union > 0)))
-
-    return _texts(likely_pairs, docs).mapInArrow(confirm, likely_pairs.schema)
-
-
-def _across(left: DataFrame, right: DataFrame, percent: int, which: str = "true") -> DataFrame:
-    """Pairs (``a``, ``b``) of members of the same list (``value``) in different components that are comparable in size."""
-    left, right = (rows.select("value", *[F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != "value"])
-                   for rows, side in ((left, "a"), (right, "b")))
-    return (left.join(right, "value").where((F.col("component_a") != F.col("component_b")) & F.expr(which)
-                                            & _comparable(F.col("n_a"), F.col("n_b"), percent))
-            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
+    return known.withColumn("joint", joint).where(likely).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",
-                    k: int = 48, short: int = 16) -> DataFrame:
+                    k: int = 48) -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents are linked when their sets of ``size``-word shingles (A-Z lower-cased) have a Jaccard
@@ -172,39 +81,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     every = stored(sketches(docs, size, k))
     same = ["n", "sum1", "sum2"]
     sets = stored(every.where("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")))
-    postings = stored(_rarest(_sketch_values(sets, percent, k)))
-
-    lists = stored(postings.groupBy("value").agg(
-        F.min("id").alias("first"), F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("centre"), F.count(F.lit(1)).alias("members"))
-        .withColumn("centre", -F.col("centre.id")))
-    listed = stored(postings.join(lists, "value"))
-    stars = (listed.select("id", F.explode(F.array("first", "centre")).alias("hub")).where("id != hub")
-             .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
-    links = stored(_similar(stars, sets, docs, size, percent, k))
-
-    def placed(rows: DataFrame) -> DataFrame:
-        """``rows`` of lists whose members are in several components, with their component."""
-        own = rows.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = (own.groupBy("value").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-                 .where("least < most").select("value"))
-        return own.join(mixed, "value")
-
-    found = stored(components(links))
-    mixed = stored(placed(listed).select("value", "id", "n", "component", "centre", "members"))
-    brief = mixed.where(F.col("members") <= short).select("value", "id", "n", "component")
-    crowds = mixed.where((F.col("members") > short) & (F.col("id") != F.col("centre"))).select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
-    added = stored(_additions(crowds, docs, size, percent))
-    # What a document must have in common with one of at least the smallest size around the same centre, beyond the centre.
-    sizes = added.groupBy("a").agg(F.min("n").alias("smallest"))
-    least_size = F.greatest(F.col("smallest"), F.ceil(percent * F.col("n") / 100))
-    needed = F.ceil((percent * (F.col("n") + least_size) - (100 + percent) * F.col("common")) / (100 + percent))
-    outside = stored(placed(_rarest(added.join(sizes, "a").withColumn("overlap", F.greatest(needed, F.lit(1))).select("id", "n", "k", "overlap", "a", F.explode("added").alias("value"))
-                                         .withColumn("value", F.xxhash64("a", "value")))).select("value", "id", "n", "component"))
-    around = placed(added.select(F.col("a").alias("value"), "id", "n", "alone"))
-    rest = (_across(brief, brief, percent, "id_a < id_b").unionAll(_across(outside, outside, percent, "id_a < id_b"))
-            .unionAll(_across(around.where(F.col("alone") > 0), around.drop("alone"), percent, "n_b <= alone_a")).distinct())
-    more = stored(_similar(rest, sets, docs, size, percent, k))
-    found = stored(components(links.unionByName(more)))
+    lists = stored(rarest(_sketch_values(sets, percent, k)))
+    found = linked(lists, docs, size, percent, lambda pairs: _likely(pairs, sets, percent, k))
 
     firsts = sets.select(*same, "id").join(found, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     result = every.select("id", *same).join(firsts, same, "left").withColumn("component_id", F.coalesce("component_id", "id"))
