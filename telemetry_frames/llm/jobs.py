@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetry_frames.llm import collocations, decontamination, exact_dedup, filter_audit, language_id, near_dedup, packing, pseudonyms, substring_dedup, token_output, url_filter
+from telemetry_frames.llm import collocations, decontamination, exact_dedup, filter_audit, language_id, near_dedup, packing, parity_join, pseudonyms, substring_dedup, token_output, url_filter
 
 URL_RULES: list[url_filter.Rule] = [
     ("allow", "org", "/"),
@@ -91,3 +91,8 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phrases of each language that stand together most firmly."""
     return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of documents whose sets of 4-word shingles are at least 85 % alike."""
+    return parity_join.similar_documents(_table(spark, tables_dir, "documents"), size=4, percent=85)
