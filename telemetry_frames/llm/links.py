@@ -27,20 +27,30 @@ from telemetry_frames.llm.words import LOWER, Words, row_shingles, slices
 def rarest(values: DataFrame) -> DataFrame:
     """Lists (``value``, ``id``, ``n``, ``weight``, ``left``) in which any two similar documents meet, from all their values.
 
-    ``values`` holds one row per document and value, with the document's number of values ``k`` and the number
-    ``overlap`` that it has in common with any similar one. Of the values in order of frequency, the first
-    ``k - overlap + 1`` are enough. ``weight`` is higher the more its values occur elsewhere, so
+    ``values`` holds one row per document and value, with the number ``overlap`` of values that the document has in common with any
+    similar one. Of the values in order of frequency, all but the last ``overlap - 1`` are enough. ``weight`` is higher the more its values occur elsewhere, so
     the original of many edited copies has the highest among them. ``left`` counts the document's values from this one on.
     """
+    def first_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("found")
+            size = lists.value_lengths().to_numpy()
+            documents, value = (lists.flatten().field(i).to_numpy() for i in (0, 1))
+            row = np.repeat(np.arange(len(batch)), size)
+            order = np.lexsort((value, documents, row))
+            left = np.repeat(np.cumsum(size), size) - np.arange(len(row))
+            weight = np.bincount(row, np.round(np.log2(documents) * 1000), len(batch)).astype(np.int64)
+            # Values of one document only come first; they take up places but have no list.
+            last = np.maximum(batch.column("overlap").to_numpy(), 1)[row]
+            keep = left >= last
+            row = row[keep]
+            yield pa.RecordBatch.from_arrays([pa.array(value[order][keep]), *(batch.column(x).take(pa.array(row)) for x in ("id", "n")),
+                                              pa.array(weight[row]), pa.array(left[keep])], ["value", "id", "n", "weight", "left"])
+
     shared = stored(values.groupBy("value").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1"))
-    found = (values.join(shared, "value").groupBy("id", "n", "k", "overlap")
-             .agg(F.sort_array(F.collect_list(F.struct("documents", "value"))).alias("found"))
-             # Values of one document only come first; they take up places but have no list.
-             .withColumn("places", F.col("k") - F.greatest("overlap", F.lit(1)) + 1 - (F.col("k") - F.size("found"))))
-    weight = F.aggregate("found", F.lit(0).cast("long"), lambda sum, x: sum + F.round(F.log2(x.documents) * 1000).cast("long"))
-    return (found.where("places > 0")
-            .select("id", "n", weight.alias("weight"), F.size("found").alias("left"), F.posexplode(F.slice("found", F.lit(1), F.col("places").cast("int"))).alias("at", "found"))
-            .select("found.value", "id", "n", "weight", (F.col("left") - F.col("at")).alias("left")))
+    found = values.join(shared, "value").groupBy("id", "n", "overlap").agg(F.collect_list(F.struct("documents", "value")).alias("found"))
+    found = found.select("id", "n", F.col("overlap").cast("long").alias("overlap"), "found")
+    return found.mapInArrow(first_places, f"value long, id {dict(values.dtypes)['id']}, n long, weight long, left long")
 
 
 def whole_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -54,7 +64,7 @@ def whole_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row)), pa.array(n[row]), pa.array(values.view(np.int64))], ["id", "n", "value"])
 
     found = docs.mapInArrow(read, f"id {dict(docs.dtypes)['id']}, n long, value long")
-    return found.select("id", "n", F.col("n").alias("k"), F.ceil(percent * F.col("n") / 100).alias("overlap"), "value")
+    return found.select("id", "n", F.ceil(percent * F.col("n") / 100).alias("overlap"), "value")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:

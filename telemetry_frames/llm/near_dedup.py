@@ -53,7 +53,7 @@ def _sketch_values(sets: DataFrame, percent: int, k: int) -> DataFrame:
     # Sure if a similar document's sketch must be its whole set as well, else almost sure.
     overlap = (F.when(F.col("n") <= share * k, F.ceil(percent * own / 100))
                .otherwise(F.floor(share * own - MARGIN * F.sqrt(share * (1 - share) * own))))
-    return sets.select("id", "n", own.alias("k"), overlap.alias("overlap"), F.explode("sketch").alias("value"))
+    return sets.select("id", "n", overlap.alias("overlap"), F.explode("sketch").alias("value"))
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, percent: int, k: int) -> DataFrame:
