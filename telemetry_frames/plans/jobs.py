@@ -24,7 +24,7 @@ from telemetry_frames.plans import gateway
 from telemetry_frames.plans.report import (ReportInputs, addresses, all_emitters, filter_instruments, report_counters as _report_counters,
                                            settings_by_emitter)
 from telemetry_frames.schema import DEFAULT_HELP, OBSERVATIONS
-from telemetry_frames.sinks.push import gateway_url, push_requests
+from telemetry_frames.sinks.push import Transport, push_requests, send_requests
 from telemetry_frames.sources import config
 from telemetry_frames.sources.ingest import ingest_mbean_dumps as _ingest_dumps
 from telemetry_frames.sources.ingest import ingest_observations as _ingest_obs
@@ -428,23 +428,28 @@ def render_payloads(spark, tables_dir):
     return rendered.pushes
 
 
-def push_to_gateway(spark, tables_dir):
-    """The POST requests a push sends, per group in time order (sending needs a transport)."""
+def _push_requests(spark, tables_dir, client: Transport | None) -> DataFrame:
+    """One request per rendered body to its own application's gateway; sent in order if there is a ``client``."""
     r = _report(_validated(Tables(spark, tables_dir)))
     pushes = gateway.render_payloads(storage.materialize(r.snapshot())).pushes.join(r.snapshots, "emitter_id")
-    settings = r.settings.select("emitter_id", "push_url")
-    reqs = push_requests(pushes, "", "snapshot_ts").join(settings, "emitter_id")
-    gateway_url()  # the default address is valid
-    return reqs.select("emitter_id", "snapshot_ts", "job", "group_key", "method",
-                       F.concat("push_url", "path").alias("url"), "path", "order", "body")
+    requests = push_requests(pushes.join(r.settings.select("emitter_id", "push_url"), "emitter_id"), F.col("push_url"))
+    if client:
+        requests = storage.materialize(requests)
+        send_requests(requests, client)
+    return requests
 
 
-def route_pushes(spark, tables_dir):
-    """Every rendered body with the address at its own application's gateway and its place in the sending order."""
-    r = _report(_validated(Tables(spark, tables_dir)))
-    pushes = gateway.render_payloads(storage.materialize(r.snapshot())).pushes.join(r.snapshots, "emitter_id")
-    reqs = push_requests(pushes.join(r.settings.select("emitter_id", "push_url"), "emitter_id"), F.col("push_url"))
-    return reqs.select("emitter_id", "url", F.col("order").cast("long").alias("position"), "body")
+def push_to_gateway(spark, tables_dir, client: Transport | None = None):
+    """The POST requests a push sends, per group in time order; ``client(method, url, body)`` is called with each."""
+    return _push_requests(spark, tables_dir, client)
+
+
+def route_pushes(spark, tables_dir, client: Transport | None = None):
+    """Every rendered body with the address at its own application's gateway and its place in the sending order.
+
+    ``client(method, url, body)`` is called with each request, in that order.
+    """
+    return _push_requests(spark, tables_dir, client).select("emitter_id", "url", F.col("order").cast("long").alias("position"), "body")
 
 
 def payload_sizes(spark, tables_dir):

@@ -70,12 +70,16 @@ def push_add(pushes: DataFrame, address: str | Column = "127.0.0.1:9091", protoc
     ``address`` is one gateway for all pushes, or a Column with the URL of each push's own (``push_url`` of the sink settings).
     """
     base = gateway_url(address, protocol) if isinstance(address, str) else address
+    send_requests(push_requests(pushes, base, time_col), transport)
+
+
+def send_requests(requests: DataFrame, transport: Transport | None = None) -> None:
+    """Hand every request of ``push_requests`` to ``transport(method, url, body)``, those to one URL in order."""
     send = transport or http_transport
-    reqs = push_requests(pushes, base, time_col)
 
     def send_partition(rows):
         for r in rows:
             send(r["method"], r["url"], r["body"].encode("utf-8"))
 
-    (reqs.repartition("url").sortWithinPartitions("url", "order")
+    (requests.repartition("url").sortWithinPartitions("url", "order")
      .select("method", "url", "body").foreachPartition(send_partition))

@@ -251,11 +251,15 @@ def parse_jmx_configs(jmx_configs: DataFrame) -> DataFrame:
 
     Handles the documented keys only: ``lowercaseOutputName``,
     ``lowercaseOutputLabelNames`` and ``whitelistObjectNames`` as a flow list
-    ``[a, b]`` or a block list of ``- a`` lines. Other keys are ignored.
+    ``[a, b]``, over one line or several, or a block list of ``- a`` lines. Lines may end
+    as on Windows. Other keys are ignored.
     """
-    body = F.col("body")
-    item = r"""(?:"[^"\n]*"|'[^'\n]*'|[^\]\n"'])"""
-    flow = F.regexp_extract(body, rf"(?m)^whitelistObjectNames[ \t]*:[ \t]*\[({item}*)\]", 1)
+    body = F.regexp_replace("body", r"\r\n?", "\n")
+    # A flow list may go over several lines, each with a comment of its own.
+    comment = r"(?<=[\s,\[])#[^\n]*"
+    item = rf"""(?:{comment}|"[^"\n]*"|'[^'\n]*'|[^\]"'])"""
+    flow = F.regexp_extract(body, rf"(?m)^whitelistObjectNames[ \t]*:[ \t]*\[({item}*+)\]", 1)
+    flow = F.regexp_replace(flow, rf"""("[^"\n]*"|'[^'\n]*')|{comment}""", "$1")
     has_flow = body.rlike(r"(?m)^whitelistObjectNames[ \t]*:[ \t]*\[")
     block = F.regexp_extract(body, r"(?m)^whitelistObjectNames[ \t]*:[ \t]*(?:#[^\n]*)?\n((?:[ \t]*(?:-[^\n]*|#[^\n]*)?(?:\n|\z))+?)(?=[^\s#-]|\z)", 1)
     flow_items = F.filter(F.transform(F.regexp_extract_all(flow, F.lit(r"""(?:"[^"]*"|'[^']*'|[^,"'])+"""), F.lit(0)), _unquote), lambda x: x != "")

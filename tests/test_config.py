@@ -80,3 +80,11 @@ def test_jmx_config_files(spark):
            for r in config.parse_jmx_configs(df).collect()}
     assert got == {"/a.yaml": (True, False, ["java.lang:*", "x:y=z"]), "/b.yaml": (False, True, ["a:b=c,*", "d:*"]),
                    "/c.yaml": (False, False, []), "/d.yaml": (False, False, [])}
+
+
+def test_whitelists_over_several_lines_and_with_windows_line_ends_are_read_whole(spark):
+    bodies = ['whitelistObjectNames: ["a:*",\n  "b:*", # don\'t ]\n  c:* ]\nrules: []', "lowercaseOutputName: true\r\nwhitelistObjectNames:\r\n  - a:*\r\n  - 'b:*' # x\r\n  - c:*\r\nx: y",
+              'whitelistObjectNames: [\r\n"a:*",\r\n"b:*",\r\nc:*\r\n]', 'whitelistObjectNames: ["a:*", "b:*", c:*]']
+    rows = config.parse_jmx_configs(spark.createDataFrame([(str(i), body) for i, body in enumerate(bodies)], "config_path string, body string")).collect()
+    assert [r.whitelist for r in rows] == [["a:*", "b:*", "c:*"]] * 4
+    assert [r.lowercase_names for r in rows] == [False, True, False, False]
