@@ -1,14 +1,14 @@
 """Removing passages that already occur in an earlier document, with a compressed full-text index per shard.
 
 A passage counts when a window of ``window`` consecutive words also starts in a document with a smaller id.
-Equal windows have the same anchor, the smallest hash of the word triples in it, so
+Equal windows have the same anchor, the smallest hash of the runs of five words in it, so
 windows are dealt to shards by anchor and every shard holds all that may be equal. Anchors of
 one document only are dropped before any text moves. Words travel as 32-bit hashes,
 so a window is compared by 13 of them.
 
-A line that many documents hold in different surroundings gives its anchor a passage for each of them. The windows of
-such an anchor are dealt one by one, by a hash of the whole window, and need no index: equal ones meet in
-an aggregate. So no shard grows with the number of documents that share a line.
+A line that many documents hold in different surroundings gives its anchor a passage for each of them. Such an anchor's
+windows are passages of their own, dealt by a hash of the whole window, so no shard grows with the number of
+documents that share a line.
 
 Each shard indexes its passages as an FM-index: the Burrows-Wheeler transform of their words, stored as a wavelet tree of bits.
 Passages stream through it by backward search, which follows each place's match to the left for as
@@ -22,37 +22,48 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_frames.llm.groups import with_group_values
+from telemetry_frames.llm.keyset import key_set
 from telemetry_frames.llm.store import stored
-from telemetry_frames.llm.words import BLANKS, Words, mix, shingles, slices
+from telemetry_frames.llm.words import BLANKS, Words, shingles, slices
 
-_TRIPLE = 3
+_ANCHOR_WORDS = 5
 #: Every byte as it is, but any blank as a space.
 _ONE_BLANK = np.array([0x20 if b in BLANKS else b for b in range(256)], np.uint8)
 
 
+class Bits:
+    """A packed bit vector that counts the ones before any place, with one running count for every 64 bits."""
+
+    def __init__(self, bits: np.ndarray):
+        packed = np.packbits(bits.astype(np.uint8), bitorder="little")
+        self.blocks = np.append(packed, np.zeros(-len(packed) % 8 + 8, np.uint8)).view("<u8")
+        self.before = np.concatenate([[0], np.cumsum(np.bitwise_count(self.blocks), dtype=np.int32)]).astype(np.int32)
+
+    def ones(self, places: np.ndarray) -> np.ndarray:
+        block = places >> 6
+        below = (np.uint64(1) << (places & 63).astype(np.uint64)) - np.uint64(1)
+        return self.before[block] + np.bitwise_count(self.blocks[block] & below).astype(np.int64)
+
+
 class WaveletTree:
-    """Rank queries on a sequence of symbols: one bit vector with running counts for each bit of the symbols, lowest first."""
+    """Rank queries on a sequence of symbols: one packed bit vector for each bit of the symbols, lowest first."""
 
     def __init__(self, symbols: np.ndarray, size: int):
         self.levels = []
         for bit in range(max(1, int(size - 1).bit_length())):
-            ones = (symbols >> bit) & 1
-            before = np.concatenate([[0], np.cumsum(ones)]).astype(np.int32)
-            zeros = len(symbols) - int(before[-1])
-            self.levels.append((bit, before, zeros))
-            symbols = np.concatenate([symbols[ones == 0], symbols[ones == 1]])
+            ones = (symbols >> bit) & 1 == 1
+            self.levels.append((bit, Bits(ones), len(symbols) - int(np.count_nonzero(ones))))
+            symbols = np.concatenate([symbols[~ones], symbols[ones]])
 
     def rank(self, symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the occurrences of each symbol in [low, high) lie once all levels have sorted the sequence by symbol."""
-        for bit, before, zeros in self.levels:
+        for bit, bits, zeros in self.levels:
             one = (symbols >> bit) & 1 == 1
-            a, b = before[low], before[high]
+            a, b = bits.ones(low), bits.ones(high)
             low, high = np.where(one, zeros + a, low - a), np.where(one, zeros + b, high - b)
         return low, high
 
@@ -111,11 +122,11 @@ class PassageIndex:
 
 def _anchors(hashes: np.ndarray, rows: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Start of every window that lies in one row, and its anchor."""
-    triples = shingles(hashes, _TRIPLE)
-    span = window - _TRIPLE + 1
-    if len(triples) < span:
+    runs = shingles(hashes, _ANCHOR_WORDS)
+    span = window - _ANCHOR_WORDS + 1
+    if len(runs) < span:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    least, done = triples, 1
+    least, done = runs, 1
     while done < span:
         step = min(done, span - done)
         least, done = np.minimum(least[:-step], least[step:]), done + step
@@ -124,10 +135,10 @@ def _anchors(hashes: np.ndarray, rows: np.ndarray, window: int) -> tuple[np.ndar
     return starts[inside], least[inside].view(np.int64)
 
 
-def _runs(rows: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _runs(rows: np.ndarray, starts: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First place and length of every run of neighbouring windows with the same row and anchor."""
     new = np.ones(len(rows), bool)
-    new[1:] = (rows[1:] != rows[:-1]) | (anchors[1:] != anchors[:-1])
+    new[1:] = (rows[1:] != rows[:-1]) | (starts[1:] != starts[:-1] + 1) | (anchors[1:] != anchors[:-1])
     first = np.flatnonzero(new)
     return first, np.diff(np.append(first, len(rows)))
 
@@ -157,60 +168,54 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
     document is earlier: rows with the same id are documents of their own, none earlier than the other, and
     rows with a null id count as later than all others.
 
-    An index holds about ``shard_words`` words. Anchors whose passages have more than a sixteenth of that are dealt by window.
+    An index holds about ``shard_words`` words. Anchors that may have more than a sixteenth of that are dealt by window.
     """
-    # Stored, so that a row keeps its number in every step.
-    docs = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("own_id"), F.col(text_col).alias("text")))
-    docs = docs.withColumn("id", F.coalesce("own_id", F.lit(np.iinfo(np.int64).max)))
+    # Rows with the same id and text lose the same words, so these tell rows apart well enough.
+    docs = docs.select(F.col(id_col).cast("long").alias("own_id"), F.col(text_col).alias("text"))
+    docs = docs.withColumn("id", F.coalesce("own_id", F.lit(np.iinfo(np.int64).max))).withColumn("digest", F.xxhash64("own_id", "text"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             words = Words(batch.column("text"))
             starts, found = _anchors(words.hashes(), words.rows, window)
             row = np.searchsorted(words.rows, starts, "right") - 1
-            first, _ = _runs(row, found)
-            pairs = pd.DataFrame({"row": row[first], "anchor": found[first]}).drop_duplicates()
-            row = pa.array(pairs["row"])
-            yield pa.RecordBatch.from_arrays([batch.column("row").take(row), batch.column("id").take(row), pa.array(pairs["anchor"])], ["row", "id", "anchor"])
+            first, _ = _runs(row, starts, found)
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row[first])), pa.array(found[first])], ["id", "anchor"])
 
-    held = docs.mapInArrow(anchors, "row long, id long, anchor long")
-    held = stored(held)
-    shared = stored(held.groupBy("anchor").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("anchor"))
-    wanted = held.join(shared, "anchor").groupBy("row").agg(F.collect_list("anchor").alias("anchors"))
+    held = docs.select("id", "text").mapInArrow(anchors, "id long, anchor long").groupBy("anchor")
+    shared = stored(held.agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count(F.lit(1)).alias("passages")).where("least < most").select("anchor", "passages"))
+    wanted = key_set(shared.select("anchor"))
+    # A passage has about as many words beyond its first window as that has.
+    frequent = key_set(shared.where(F.col("passages") > shard_words // (32 * window)).select("anchor"), bits=22)
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             words = Words(batch.column("text"))
             hashes = words.hashes()
             starts, found = _anchors(hashes, words.rows, window)
+            keep = wanted.may_have(found)
+            starts, found = starts[keep], found[keep]
+            single = frequent.may_have(found)
+            found[single] = shingles(hashes, window)[starts[single]].view(np.int64)
             row = np.searchsorted(words.rows, starts, "right") - 1
-            lists = batch.column("anchors")
-            # Neighbouring windows with the same anchor form one passage. Rows and anchors are looked up as one number each.
-            first, size = _runs(row, found)
-            number = lambda row, anchor: anchor ^ mix(row.astype(np.uint64)).view(np.int64)
-            held = number(np.repeat(np.arange(len(batch)), lists.value_lengths()), lists.flatten().to_numpy())
-            keep = pd.Index(number(row[first], found[first])).isin(held)
-            first, size = first[keep], size[keep] + window - 1
+            # Neighbouring windows with the same anchor form one passage.
+            first, size = _runs(row, starts, found)
+            size = size + window - 1
             ends = np.cumsum(size)
             place = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[first] - (ends - size), size)
+            row = row[first]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row").take(pa.array(row[first])), batch.column("id").take(pa.array(row[first])), pa.array(found[first]), pa.array(starts[first] - words.rows[row[first]]),
+                [*(batch.column(x).take(pa.array(row)) for x in ("id", "digest")), pa.array(found[first]), pa.array(starts[first] - words.rows[row]),
                  pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array((hashes[place] >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
-                ["row", "id", "anchor", "start", "words"])
+                ["id", "digest", "anchor", "start", "words"])
 
-    found = docs.join(wanted, "row").mapInArrow(passages, "row long, id long, anchor long, start long, words array<int>")
+    found = docs.select("id", "digest", "text").mapInArrow(passages, "id long, digest long, anchor long, start long, words array<int>")
     found = stored(found.withColumn("passage", F.xxhash64("anchor", "words")))
-    # Words to index in all (under a null anchor), and of every anchor that has too many for one shard.
-    counted = found.select("anchor", "passage", F.size("words").alias("n")).distinct().groupBy("anchor").agg(F.sum("n").alias("n"))
-    counted = stored(counted.groupBy(F.when(F.col("n") > shard_words // 16, F.col("anchor")).alias("anchor")).agg(F.sum("n").alias("n")))
-    frequent = counted.where(F.col("anchor").isNotNull()).select("anchor")
-    total = counted.where(F.col("anchor").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    # A passage that many documents share is searched once, under the smallest id.
+    distinct = stored(found.groupBy("anchor", "passage").agg(F.min("id").alias("id"), F.first("words").alias("words")))
+    total = distinct.agg(F.coalesce(F.sum(F.size("words")), F.lit(0))).first()[0]
     shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // shard_words))
 
-    def distinct(rows: DataFrame) -> DataFrame:
-        """A passage that many documents share is searched once, under the smallest id."""
-        return rows.groupBy("anchor", "passage").agg(F.min("id").alias("id"), F.first("words").alias("words"))
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = [batch for batch in batches if len(batch)]
         if not batches:
@@ -228,28 +233,10 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
         for batch in pa.table([table.column("passage"), least], ["passage", "least"]).to_batches(10_000):
             yield batch
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("words")
-            sizes = lists.value_lengths().to_numpy()
-            every = shingles(lists.flatten().to_numpy().view(np.uint32).astype(np.uint64), window)
-            count = sizes - window + 1
-            row = np.repeat(np.arange(len(batch)), count)
-            place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-            hashes = every[place + (np.cumsum(sizes) - sizes)[row]].view(np.int64)
-            row = pa.array(row)
-            yield pa.RecordBatch.from_arrays([batch.column(x).take(row) for x in ("anchor", "passage", "id")] + [pa.array(place), pa.array(hashes)],
-                                             ["anchor", "passage", "id", "place", "window"])
-
-    earliest = distinct(found.join(frequent, "anchor", "left_anti")).repartition(shards, "anchor").mapInArrow(search, "passage long, least array<long>")
-    if not frequent.isEmpty():
-        single = stored(distinct(found.join(frequent, "anchor", "left_semi")).mapInArrow(windows, "anchor long, passage long, id long, place long, window long"))
-        single = with_group_values(single, ["anchor", "window"], F.xxhash64("passage", "place"), least=(F.min, "id"))
-        earliest = earliest.unionAll(single.groupBy("passage").agg(F.array_sort(F.collect_list(F.struct("place", "least")))["least"].alias("least")))
-    earliest = stored(earliest)
-    repeated = (found.select("row", "id", "start", "passage").join(earliest, "passage")
-                .select("row", F.filter(F.transform("least", lambda x, i: F.when(x < F.col("id"), F.col("start") + i)), lambda x: x.isNotNull()).alias("starts"))
-                .where(F.size("starts") > 0).groupBy("row").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+    earliest = stored(distinct.repartition(shards, "anchor").mapInArrow(search, "passage long, least array<long>"))
+    repeated = (found.select("id", "digest", "start", "passage").join(earliest, "passage")
+                .select("id", "digest", F.filter(F.transform("least", lambda x, i: F.when(x < F.col("id"), F.col("start") + i)), lambda x: x.isNotNull()).alias("starts"))
+                .where(F.size("starts") > 0).groupBy("id", "digest").agg(F.flatten(F.collect_list("starts")).alias("starts")))
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
@@ -262,6 +249,6 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
                  pa.array([x.decode() for x in kept] if with_text else [None] * len(kept), pa.string())],
                 ["id", "n_words", "n_removed", "kept_sha256", "kept_text"])
 
-    done = docs.join(repeated, "row", "left").mapInArrow(rewrite, "id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
+    done = docs.join(repeated, ["id", "digest"], "left").mapInArrow(rewrite, "id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
     done = done.withColumnRenamed("id", id_col)
     return done if with_text else done.drop("kept_text")

@@ -76,7 +76,7 @@ def test_rows_without_an_id_or_with_the_same_one_lose_only_their_own_repeats(spa
 def test_a_line_in_many_surroundings_does_not_fill_one_index(spark, monkeypatch):
     draw, line = random.Random(5), [f"line{i}" for i in range(5)]
     texts = [words(draw, 15) + line + words(draw, 15) for _ in range(300)]
-    texts += [words(draw, 4) + texts[i][9:24] + words(draw, 4) for i in range(0, 300, 7)] + [line * 9, line * 12]
+    texts += [words(draw, 4) + texts[i][9:24] + words(draw, 4) for i in range(0, 300, 7)] + [line * 9, line * 12, line * 3 + texts[0][:20] + line * 3, texts[0][:20] + line * 3]
     table = docs(spark, [" ".join(x) for x in texts])
     whole = substring_dedup.drop_repeated_passages(table).collect()
 
@@ -87,7 +87,7 @@ def test_a_line_in_many_surroundings_does_not_fill_one_index(spark, monkeypatch)
 
     monkeypatch.setattr(substring_dedup, "PassageIndex", Bounded)
     assert sorted(substring_dedup.drop_repeated_passages(table, shard_words=1600).collect()) == sorted(whole)
-    assert sum(r.n_removed > 0 for r in whole) == 44
+    assert sum(r.n_removed > 0 for r in whole) == 46
 
 
 def test_edited_benchmark_items_are_found(spark):
