@@ -2,9 +2,9 @@
 
 Lists may hold a third of all documents, so they are never paired with themselves. Every list compares its members with two
 of them only: its first, and its most central one. What is left are similar pairs whose ends are still in different
-components; links inside a component change nothing.
+components; links inside a component change nothing. Lists with few members give all of them.
 
-Members of lists with several components are put into new lists, one for each shingle of theirs, rarest first. Two similar sets x and y
+Members of longer lists with several components are put into new lists, one for each shingle of theirs, rarest first. Two similar sets x and y
 share at least percent / (100 + percent) * (|x| + |y|) shingles. So a set with only m shingles left in this order can first meet
 sets up to a certain size there, its reach. That soon ends: documents with many edits of their own don't meet in the shingles that all
 copies share, and few pairs are left to compare.
@@ -89,20 +89,28 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     return texts.mapInArrow(confirm, pairs.schema)
 
 
-def linked(lists: DataFrame, docs: DataFrame, size: int, percent: int, likely: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked(lists: DataFrame, docs: DataFrame, size: int, percent: int, likely: Callable[[DataFrame], DataFrame], short: int = 16) -> DataFrame:
     """``id`` and ``component`` (smallest id reachable over links) of all documents with links.
 
     ``lists`` (``value``, ``id``, ``n``, ``weight``) must bring any two similar documents together, ``docs`` has their ``id`` and ``text``,
-    and ``likely`` drops most pairs (``a``, ``b``) that can't be similar.
+    and ``likely`` drops most pairs (``a``, ``b``) that can't be similar. Lists with up to ``short`` members give pairs directly, which
+    takes less than making new lists of them and finds the same links.
     """
     def compare(pairs: DataFrame) -> DataFrame:
         return stored(confirmed(stored(likely(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())), docs, size, percent))
 
     def mixed(lists: DataFrame, found: DataFrame) -> DataFrame:
-        """Rows of the lists whose members are in several components, and the component of each list's most central member (``main``)."""
+        """Rows of the lists whose members are in several components, with their number and the component of the most central one (``main``)."""
         own = lists.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        kinds = own.groupBy("value").agg(F.min("component").alias("first"), F.max("component").alias("last"), F.max_by("component", "weight").alias("main"))
-        return stored(own.join(kinds.where("first < last").select("value", "main"), "value"))
+        kinds = own.groupBy("value").agg(F.min("component").alias("first"), F.max("component").alias("last"), F.max_by("component", "weight").alias("main"),
+                                          F.count(F.lit(1)).alias("members"))
+        return stored(own.join(kinds.where("first < last").select("value", "main", "members"), "value"))
+
+    def across(lists: DataFrame, fits: str) -> DataFrame:
+        """Pairs in one list but different components that fit in size. One of both is always outside the list's main component."""
+        sides = [lists.select("value", "main", *[F.col(x).alias(f"{x}_{side}") for x in ("id", "n", "component", *(["reach"] if "reach" in lists.columns else []))]) for side in "ab"]
+        pairs = sides[0].where("component_a != main").join(sides[1].drop("main"), "value").where("component_a != component_b").where(fits)
+        return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
 
     def stars(lists: DataFrame) -> DataFrame:
         hubs = lists.groupBy("value").agg(F.min("id").alias("first"), F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("centre"))
@@ -111,13 +119,13 @@ def linked(lists: DataFrame, docs: DataFrame, size: int, percent: int, likely: C
 
     links = compare(stars(lists))
     found = stored(components(links))
-    apart = mixed(lists, found).select("id").distinct()
+    left = mixed(lists, found)
+    brief = across(left.where(F.col("members") <= short), f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+    apart = left.where(F.col("members") > short).select("id").distinct()
     whole = rarest(whole_sets(docs.join(apart, "id", "left_semi"), size, percent))
     whole = whole.withColumn("reach", F.floor((100 + percent) * F.col("left") / percent) - F.col("n")).drop("left")
     whole = stored(whole)
     sizes = whole.groupBy("value").agg(F.min("n").alias("least"))
     whole = mixed(whole.join(sizes, "value").where("reach >= least"), found)
-    sides = [whole.withColumnsRenamed({x: f"{x}_{side}" for x in ("id", "n", "component", "reach")}) for side in "ab"]
-    rest = (sides[0].where("component_a != main").join(sides[1].drop("main"), "value")
-            .where("component_a != component_b AND n_a <= reach_b AND n_b <= reach_a").select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+    rest = brief.unionAll(across(whole, "n_a <= reach_b AND n_b <= reach_a"))
     return stored(components(links.unionAll(compare(rest))))
