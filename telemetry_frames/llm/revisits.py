@@ -16,8 +16,9 @@ OWN_HEADERS = ["connection", "content-encoding", "content-length", "content-rang
 
 
 def canonical_url(url: Column) -> Column:
-    """Scheme and host in lower case, without default port, fragment, ``utm_`` parameters or a trailing slash."""
-    start = F.lower(F.regexp_replace(F.regexp_extract(url, r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)", 1), r":(?:80|443)$", ""))
+    """Scheme and host in lower case, without its scheme's default port, fragment, ``utm_`` parameters or a trailing slash."""
+    start = F.lower(F.regexp_extract(url, r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)", 1))
+    start = F.regexp_replace(start, r"^(http://.*):80$|^(https://.*):443$", "$1$2")
     rest = F.regexp_replace(F.regexp_replace(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", ""), r"#.*$", "")
     rest = F.regexp_replace(F.regexp_replace(rest, r"(?<=[?&])utm_[^&]*(?:&|$)", ""), r"[?&]$", "")
     return F.concat(start, F.regexp_replace(rest, r"/$", ""))

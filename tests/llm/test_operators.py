@@ -146,3 +146,9 @@ def test_revisits_take_the_latest_earlier_response(spark):
     found = {r.record_id: (r.response_id, r.outcome, r.headers) for r in revisits.resolve_revisits(records).collect()}
     assert found == {3: (1, "resolved", {"content-length": "5", "etag": "W/a", "age": "1"}), 4: (None, "changed", None),
                      5: (None, "missing", None), 6: (None, "missing", None)}
+
+
+def test_only_a_scheme_s_own_port_is_left_out_of_urls(spark):
+    urls = {"http://H:80/a": "http://h/a", "https://h:443/a": "https://h/a", "http://h:443/a": "http://h:443/a", "https://h:80": "https://h:80", "http://h/a:80": "http://h/a:80"}
+    rows = spark.createDataFrame([(x,) for x in urls], "url string").select("url", revisits.canonical_url(F.col("url")).alias("canonical")).collect()
+    assert {r.url: r.canonical for r in rows} == urls
