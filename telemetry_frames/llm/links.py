@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetry_frames.llm.groups import components
+from telemetry_frames.llm.keyset import key_set
 from telemetry_frames.llm.store import stored
 from telemetry_frames.llm.words import LOWER, Words, row_shingles, slices
 
@@ -53,6 +54,17 @@ def rarest(values: DataFrame) -> DataFrame:
     return found.mapInArrow(first_places, f"value long, id {dict(values.dtypes)['id']}, n long, weight long, left long")
 
 
+def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with an id in the only column of ``ids``, and a few others, chosen where they are read: a join would send all texts about."""
+    known = key_set(ids.select(F.xxhash64(ids.columns[0]).alias("key")))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["id", "text"]).filter(pa.array(known.may_have(batch.column("key").to_numpy())))
+
+    return docs.select("id", "text", F.xxhash64("id").alias("key")).mapInArrow(keep, docs.select("id", "text").schema)
+
+
 def whole_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Input of ``rarest``: every shingle of the documents."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,6 +81,7 @@ def whole_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose full sets are similar enough."""
+    docs = among(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     texts = (pairs.join(docs.withColumnsRenamed({"id": "a", "text": "left"}), "a")
              .join(docs.withColumnsRenamed({"id": "b", "text": "right"}), "b").select("a", "b", "left", "right"))
 
@@ -122,7 +135,7 @@ def linked(lists: DataFrame, docs: DataFrame, size: int, percent: int, likely: C
     left = mixed(lists, found)
     brief = across(left.where(F.col("members") <= short), f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
     apart = left.where(F.col("members") > short).select("id").distinct()
-    whole = rarest(whole_sets(docs.join(apart, "id", "left_semi"), size, percent))
+    whole = rarest(whole_sets(among(docs, apart).join(apart, "id", "left_semi"), size, percent))
     whole = whole.withColumn("reach", F.floor((100 + percent) * F.col("left") / percent) - F.col("n")).drop("left")
     whole = stored(whole)
     sizes = whole.groupBy("value").agg(F.min("n").alias("least"))
