@@ -10,24 +10,34 @@ in at least one of them. The exact edit distance decides.
 Only windows with a run of words of the item in its place are embedded. That
 loses nothing: an item cut into more runs than edits are allowed keeps one of
 them whole.
+
+The longer two sequences are, the longer their walks stay out of step after an edit. Long items are
+therefore searched in pieces, and a document that holds one of the pieces holds part of the item.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemetry_frames.llm.store import stored
 from telemetry_frames.llm.words import BLANKS, LOWER, Words, mix, shingles, slices
 
 #: Bytes that part words here: blanks and ASCII punctuation, so that neither hides an item.
 BREAKS = BLANKS + bytes(b for b in range(33, 127) if not chr(b).isalnum())
+#: Characters of scripts that put no blanks between words; each counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Items with fewer words are only found in documents that consist of nothing else.
+WHOLE_ONLY = 3
+_WINDOWS = 1 << 14
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -61,9 +71,9 @@ def edit_distances(item: np.ndarray, windows: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Items:
-    """Benchmark items ready for search."""
+    """Pieces of benchmark items ready for search: the item's number, the piece's words, and how many edits are allowed."""
 
-    ids: list
+    numbers: list[int]
     words: list[np.ndarray]
     edits: list[int]
     repeats: int
@@ -90,79 +100,108 @@ class Items:
 
 
 def _matches(items: Items, words: np.ndarray, rows: np.ndarray) -> set[tuple[int, int]]:
-    """(row, item) of every item found in a row's words, whose first places are in ``rows``."""
+    """(row, item number) of every item found in a row's words, whose first places are in ``rows``."""
     spots = []
-    for run, (values, item, at) in items.runs.items():
+    for run, (values, piece, at) in items.runs.items():
         here = shingles(words, run)
         first, last = np.searchsorted(values, here), np.searchsorted(values, here, "right")
         hit = np.flatnonzero(last > first)
         times = (last - first)[hit]
         which = np.repeat(first[hit], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        spots.append(np.stack([item[which], np.repeat(hit, times) - at[which], np.repeat(hit, times)], 1))
+        spots.append(np.stack([piece[which], np.repeat(hit, times) - at[which], np.repeat(hit, times)], 1))
     spots = np.concatenate(spots) if spots else np.empty((0, 3), np.int64)
+    spots = spots[np.argsort(spots[:, 0], kind="stable")]
     row = np.searchsorted(rows, spots[:, 2], "right") - 1
+    pieces, first = np.unique(spots[:, 0], return_index=True)
     found: set[tuple[int, int]] = set()
-    for i in np.unique(spots[:, 0]):
+    for i, mine in zip(pieces, map(slice, first, [*first[1:], len(spots)]), strict=True):
         n, edits = len(items.words[i]), items.edits[i]
-        mine = spots[:, 0] == i
         # Insertions and deletions before the run shift the window's start.
         start = (spots[mine, 1][:, None] + np.arange(-edits, edits + 1)).ravel()
         own = np.repeat(row[mine], 2 * edits + 1)
         start, own = np.unique(np.stack([np.clip(start, rows[own], np.maximum(rows[own + 1] - n, rows[own])), own]), axis=1)
-        place = start[:, None] + np.arange(n)
-        windows = np.where(place < rows[own + 1][:, None], words[np.minimum(place, len(words) - 1)], 0)
-        agree = items.agree(i, windows)
-        near = edit_distances(items.words[i], windows[agree]) <= edits
-        found |= {(r, i) for r in own[agree][near].tolist()}
+        if n < WHOLE_ONLY:
+            alone = rows[own + 1] - rows[own] == n
+            start, own = start[alone], own[alone]
+        for at in range(0, len(start), _WINDOWS):
+            place, held = start[at:at + _WINDOWS, None] + np.arange(n), own[at:at + _WINDOWS]
+            windows = np.where(place < rows[held + 1][:, None], words[np.minimum(place, len(words) - 1)], 0)
+            agree = items.agree(i, windows)
+            near = edit_distances(items.words[i], windows[agree]) <= edits
+            found |= {(r, items.numbers[i]) for r in held[agree][near].tolist()}
     return found
 
 
-def prepare(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text", edit_percent: int = 20, min_words: int = 8,
-            recall: float = 0.99, agreement: float = 0.4, places: int = 2, max_items: int = 100_000) -> list[Items]:
-    """Items in blocks that fit every task. Items with fewer than ``min_words`` words say nothing about a leak and are left out.
+@dataclass
+class Benchmark:
+    """A benchmark's items as a stored table (``number``, ``item``, ``text``, ``block``) and how they are searched."""
+
+    items: DataFrame
+    blocks: int
+    edit_percent: int
+    min_words: int
+    longest: int
+    repeats: int
+    places: int
+
+    def block(self, which: int) -> Items:
+        """The items of one block, cut into pieces."""
+        rows = self.items.where(F.col("block") == which).select("number", "text").orderBy("number").collect()
+        words = Words(pa.array([r.text for r in rows], pa.string()), LOWER, BREAKS)
+        hashes = words.hashes()
+        pieces = [(r.number, piece) for i, r in enumerate(rows) if (n := words.rows[i + 1] - words.rows[i])
+                  for piece in np.array_split(hashes[words.rows[i]:words.rows[i + 1]], -(-n // self.longest))]
+        edits = [max(1, self.edit_percent * len(w) // 100) if len(w) >= self.min_words else 0 for _, w in pieces]
+        return Items([number for number, _ in pieces], [w for _, w in pieces], edits, self.repeats, self.places)
+
+
+def _spaced(text: Column) -> Column:
+    return F.regexp_replace(text, UNSPACED, " $0 ")
+
+
+def prepare(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text", edit_percent: int = 20, min_words: int = 8, longest: int = 64,
+            recall: float = 0.99, agreement: float = 0.4, places: int = 2, block_bytes: int = 16 << 20) -> Benchmark:
+    """Items of a benchmark of any size, dealt to blocks of about ``block_bytes`` of text that are searched one after the other.
 
     A document's window holds an item if they differ by at most ``edit_percent`` of its words. Windows are as long as
-    the item, so a word too many or too few inside costs another edit at the end. The number of repetitions follows from the
-    ``recall`` wanted for windows whose walk agrees with the item's in a share ``agreement`` of its steps.
+    the item, so a word too many or too few inside costs another edit at the end. Items of more than ``longest`` words are
+    cut into equal pieces, each searched like an item. Items with fewer than ``min_words`` words must be there word for
+    word; one or two words say nothing about a leak unless they are the document's whole text. Null texts and texts without words are
+    held by no document. The number of repetitions follows from the ``recall`` wanted for windows whose walk agrees with
+    the item's in a share ``agreement`` of its steps.
     """
     repeats = math.ceil(math.log(1 - recall) / math.log(1 - agreement**places))
-    rows = benchmark.select(item_col, text_col).where(F.col(text_col).isNotNull()).distinct().toLocalIterator()
-    blocks, ids, words = [], [], []
-
-    def close() -> None:
-        if ids:
-            blocks.append(Items(list(ids), list(words), [max(1, edit_percent * len(w) // 100) for w in words], repeats, places))
-            ids.clear()
-            words.clear()
-
-    for row in rows:
-        found = Words(pa.array([row[1]]), LOWER, BREAKS).hashes()
-        if len(found) >= min_words:
-            ids.append(row[0])
-            words.append(found)
-        if len(ids) == max_items:
-            close()
-    close()
-    return blocks
-
-
-def contaminated(docs: DataFrame, blocks: list[Items], id_col: str = "doc_id", text_col: str = "text", item_type: str = "bigint",
-                 carry: tuple[str, ...] = ()) -> DataFrame:
-    """One row per document: its id, the ``carry`` columns, ``item_ids`` found in it (sorted, perhaps none) and ``contaminated``.
-
-    Null and empty texts hold no item.
+    rows = benchmark.select(F.col(item_col).alias("item"), _spaced(F.col(text_col)).alias("text")).where(F.col("text").isNotNull()).distinct()
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = -(-size // block_bytes)
+    items = stored(rows.withColumns({"number": F.monotonically_increasing_id(), "block": F.pmod(F.xxhash64("text"), F.lit(max(1, blocks)))}))
+    return Benchmark(items, blocks, edit_percent, min_words, longest, repeats, places)
+
+
+def contaminated(docs: DataFrame, benchmark: Benchmark, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: its id, the ``carry`` columns, ``item_ids`` found in it (sorted, a null id last, perhaps none) and ``contaminated``.
+
+    Null and empty texts hold no item. What is found is kept per text, so rows with null or repeated ids do not mix.
     """
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, limit=16 << 20)):
-            found = Words(batch.column("text"), LOWER, BREAKS)
-            words, items = found.hashes(), [set() for _ in range(len(batch))]
-            for block in blocks:
-                for row, item in _matches(block, words, found.rows):
-                    items[row].add(block.ids[item])
-            lists = pa.array([sorted(x, key=lambda i: (i is None, i)) for x in items], schema.field("item_ids").type)
-            yield pa.RecordBatch.from_arrays([batch.column("carried"), lists], ["carried", "item_ids"])
-
-    rows = docs.select(F.struct(id_col, *carry).alias("carried"), F.col(text_col).alias("text"))
-    kinds = f"carried {rows.schema['carried'].dataType.simpleString()}, item_ids array<{item_type}>"
-    schema = pa.schema([("item_ids", pa.list_(pa.string() if item_type == "string" else pa.int64()))])
-    return rows.mapInArrow(search, kinds).select("carried.*", "item_ids", (F.size("item_ids") > 0).alias("contaminated"))
+    def searching(items: Items) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in (part for whole in batches for part in slices(whole, limit=16 << 20)):
+                words = Words(batch.column("text"), LOWER, BREAKS)
+                found = sorted(_matches(items, words.hashes(), words.rows))
+                yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array([r for r, _ in found], pa.int64())),
+                                                  pa.array([number for _, number in found], pa.int64())], ["key", "number"])
+        return search
+
+    key = F.sha2(F.col(text_col).cast("binary"), 256).alias("key")
+    texts = docs.where(F.col(text_col) != "").select(key, _spaced(F.col(text_col)).alias("text"))
+    rows = docs.select(F.struct(id_col, *carry).alias("carried"), key)
+    none = F.array().cast(f"array<{benchmark.items.schema['item'].dataType.simpleString()}>")
+    hits = [stored(texts.mapInArrow(searching(benchmark.block(i)), "key string, number long").distinct()) for i in range(benchmark.blocks)]
+    if not hits:
+        return rows.select("carried.*", none.alias("item_ids"), F.lit(False).alias("contaminated"))
+    items = F.sort_array(F.collect_set(F.struct(F.col("item").isNull().alias("last"), "item")))
+    # Stored, so that its size is known when the join is planned.
+    found = stored(reduce(DataFrame.unionAll, hits).join(benchmark.items.select("number", "item"), "number")
+                   .groupBy("key").agg(F.transform(items, lambda x: x["item"]).alias("item_ids")))
+    return (rows.join(found, "key", "left")
+            .select("carried.*", F.coalesce("item_ids", none).alias("item_ids"), F.col("item_ids").isNotNull().alias("contaminated")))

@@ -65,8 +65,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The benchmark items that every document contains, whole or with a few words changed."""
-    blocks = decontamination.prepare(_table(spark, tables_dir, "benchmark"))
-    return decontamination.contaminated(_table(spark, tables_dir, "documents"), blocks)
+    items = decontamination.prepare(_table(spark, tables_dir, "benchmark"))
+    return decontamination.contaminated(_table(spark, tables_dir, "documents"), items)
 
 
 def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,7 +97,7 @@ def test_edited_benchmark_items_are_found(spark):
     benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "too short")], "item_id long, text string")
     texts = [" ".join(words(draw, 40) + edited + words(draw, 40)), " ".join(item).upper(), " ".join(words(draw, 90)), None, "too short"]
     rows = decontamination.contaminated(docs(spark, texts), decontamination.prepare(benchmark)).collect()
-    assert {r.doc_id: r.item_ids for r in rows} == {0: [7], 1: [7], 2: [], 3: [], 4: []}
+    assert {r.doc_id: r.item_ids for r in rows} == {0: [7], 1: [7], 2: [], 3: [], 4: [9]}
 
 
 def test_rules_decide_urls_and_odd_urls_have_no_parts(spark):
