@@ -81,9 +81,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     only in a group without any other id. Repeated rows of the id that stays
     all count as kept. An empty table gives an empty result.
     """
-    named = text_identity(docs, text_col, (id_col, *carry), block_bytes, bucket_bits)
-    grouped = with_group_values(named, ["identity"], F.xxhash64(id_col), keep_id=(F.max, id_col), group_size=(F.sum, F.lit(1)))
-    return grouped.select(id_col, *carry, "keep_id", "group_size", F.col(id_col).eqNullSafe(F.col("keep_id")).alias("kept"))
+    rows = docs.select(F.col(id_col).alias("id"), F.struct(id_col, *carry).alias("row"), F.col(text_col).alias("text"))
+    named = text_identity(rows, "text", ("id", "row"), block_bytes, bucket_bits)
+    grouped = with_group_values(named, ["identity"], F.xxhash64("id"), keep_id=(F.max, "id"), group_size=(F.sum, F.lit(1)))
+    return grouped.select("row.*", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"))
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

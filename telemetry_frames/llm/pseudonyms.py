@@ -116,13 +116,13 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     Null texts stay null with a count of 0. All other columns pass through; one named ``count_col`` is replaced.
     """
     others = "|".join(pattern for kind, pattern in PATTERNS.items() if kind != "card")
-    text, cards, anywhere = F.col(text_col), F.col("_cards"), F.col("_anywhere")
+    text, cards, anywhere = F.col("text"), F.col("cards"), F.col("anywhere")
     # A check digit is beyond a pattern, so each text's valid card numbers are searched as they are written.
-    found = docs.withColumn("_cards", _cards(text)).withColumn(
-        "_anywhere", F.when(F.size(cards) > 0, F.concat(F.lit(r"(?<!\d)(?:"), F.array_join(cards, "|"), F.lit(rf")(?!\d)|{others}"))).otherwise(others))
-    found = found.withColumn("_found", F.coalesce(F.regexp_extract_all(text, anywhere, F.lit(0)), F.array().cast("array<string>")))
-    found = found.withColumn("_instead", F.transform("_found", lambda x: pseudonym(x, key)))
-    changed = F.size(F.filter(F.zip_with("_found", "_instead", lambda a, b: a != b), lambda x: x))
-    return (found.withColumn(count_col, changed)
-            .withColumn(text_col, F.when(F.size("_found") == 0, text).otherwise(_woven(F.split(text, anywhere, -1), F.col("_instead"))))
-            .drop("_cards", "_anywhere", "_found", "_instead"))
+    found = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text")).withColumn("cards", _cards(text)).withColumn(
+        "anywhere", F.when(F.size(cards) > 0, F.concat(F.lit(r"(?<!\d)(?:"), F.array_join(cards, "|"), F.lit(rf")(?!\d)|{others}"))).otherwise(others))
+    found = found.withColumn("found", F.coalesce(F.regexp_extract_all(text, anywhere, F.lit(0)), F.array().cast("array<string>")))
+    found = found.withColumn("instead", F.transform("found", lambda x: pseudonym(x, key)))
+    changed = F.size(F.filter(F.zip_with("found", "instead", lambda a, b: a != b), lambda x: x))
+    replaced = F.when(F.size("found") == 0, text).otherwise(_woven(F.split(text, anywhere, -1), F.col("instead")))
+    columns = [replaced.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != count_col]
+    return found.select(*columns, changed.alias(count_col))

@@ -58,8 +58,10 @@ def judge_urls(urls: DataFrame, rules: list[Rule], url_col: str = "url", max_lab
     Input columns with the names of result columns are replaced.
     """
     host, path = host_and_path(F.col(url_col))
-    parts = urls.drop("rule", "verdict", "block_score").withColumns({"_host": host, "_path": path}).drop("host", "path")
-    parts = parts.withColumnsRenamed({"_host": "host", "_path": "path"})
+    others = [c for c in urls.columns if c not in ("host", "path", "rule", "verdict", "block_score")]
+    # The caller's columns travel in one struct, whatever they are called.
+    parts = urls.select(F.struct(*(others or [url_col])).alias("row"), host.alias("host"), path.alias("path"))
+    columns = [*(F.col("row")[c].alias(c) for c in others), "host", "path", "rule"]
     rule, ruled = longest_rule(F.col("host"), F.col("path"), rules)
     judged = parts.withColumns({"rule": rule, "_ruled": ruled})
     labelled = None
@@ -72,7 +74,7 @@ def judge_urls(urls: DataFrame, rules: list[Rule], url_col: str = "url", max_lab
     if len(seen) < 2:
         labelled.unpersist()
         rest = {0.0: "allow", 1.0: "block"}[seen.pop()] if seen else default
-        return judged.select(*parts.columns, "rule", F.coalesce("_ruled", F.lit(rest)).alias("verdict"),
+        return judged.select(*columns, F.coalesce("_ruled", F.lit(rest)).alias("verdict"),
                              F.lit(None).cast("double").alias("block_score"))
     model = Pipeline(stages=[
         HashingTF(inputCol="_grams", outputCol="_features", numFeatures=buckets, binary=True),
@@ -82,5 +84,5 @@ def judge_urls(urls: DataFrame, rules: list[Rule], url_col: str = "url", max_lab
     scored = model.transform(judged.withColumn("_grams", F.concat(ngrams(F.col("host")), ngrams(F.col("path")))))
     learned = F.when(F.col("_blocked") == 1.0, "block").otherwise("allow")
     blocked = F.get(vector_to_array(F.col("_probability")), F.lit(1))
-    return scored.select(*parts.columns, "rule", F.coalesce("_ruled", learned).alias("verdict"),
+    return scored.select(*columns, F.coalesce("_ruled", learned).alias("verdict"),
                          F.when(F.col("_ruled").isNull(), blocked).alias("block_score"))
