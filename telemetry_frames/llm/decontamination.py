@@ -156,7 +156,8 @@ class Benchmark:
 
 
 def _spaced(text: Column) -> Column:
-    return F.regexp_replace(text, UNSPACED, " $0 ")
+    # Plain ASCII has as many bytes as characters, and none of these.
+    return F.when(F.octet_length(text) == F.char_length(text), text).otherwise(F.regexp_replace(text, UNSPACED, " $0 "))
 
 
 def prepare(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text", edit_percent: int = 20, min_words: int = 8, longest: int = 64,
