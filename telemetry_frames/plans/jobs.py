@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from telemetry_frames import storage
 from telemetry_frames.functions.labels import parse_label_text as parse_label_column
 from telemetry_frames.functions.names import rename, sanitize_name
-from telemetry_frames.operators import collectors, decorate, delivery, diagnostics, families, identity, instruments, runs
+from telemetry_frames.operators import collectors, decorate, delivery, diagnostics, families, history, identity, instruments, period_summaries, runs
 from telemetry_frames.operators import snapshots as snap
 from telemetry_frames.operators.jmx import export_mbeans as _export_mbeans
 from telemetry_frames.operators.jmx import latest_dump
@@ -499,6 +499,12 @@ def compare_runs(spark, tables_dir):
     return runs.compare_runs(instruments.counter_totals(_clean(t)), t.emitters)
 
 
+def compare_executors(spark, tables_dir):
+    """Every executor's task and fetch times beside those of its whole run, slowest first."""
+    t = Tables(spark, tables_dir)
+    return runs.compare_executors(_clean(t).where("kind = 'timer'"), t.emitters)
+
+
 def group_inventory(spark, tables_dir):
     """Processes, families and samples of every push group in the report."""
     return gateway.group_inventory(report_snapshot_frame(spark, tables_dir))
@@ -526,6 +532,18 @@ def periodic_snapshots(spark, tables_dir):
     return snap.periodic_snapshots(_clean(Tables(spark, tables_dir)), PERIOD_MICROS)
 
 
+def periodic_summaries(spark, tables_dir):
+    """Quantiles and count of every histogram and timer at the end of every 10-second period of its process's life."""
+    return period_summaries.periodic_summaries(_clean(Tables(spark, tables_dir)), PERIOD_MICROS)
+
+
+def value_history(spark, tables_dir):
+    """Every counter, meter and gauge as stretches of unchanged value, written as a table for ``history.values_at``."""
+    path = storage.output_dir(spark, tables_dir, "value_history")
+    storage.overwrite(history.value_history(_clean(Tables(spark, tables_dir))), path)
+    return spark.read.parquet(path)
+
+
 def late_observations(spark, tables_dir):
     """Per process, observations that missed their own period's snapshot, and the worst delay."""
     return diagnostics.late_observations(_clean(Tables(spark, tables_dir)), PERIOD_MICROS)
