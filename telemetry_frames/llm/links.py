@@ -24,6 +24,9 @@ from telemetry_frames.llm.keyset import key_set
 from telemetry_frames.llm.store import stored
 from telemetry_frames.llm.words import LOWER, Words, row_shingles, slices
 
+#: Bytes of text whose shingles a task holds at once. Hashes and sort keys take many times as much.
+SLICE = 1 << 20
+
 
 def rarest(values: DataFrame) -> DataFrame:
     """Lists (``value``, ``id``, ``n``, ``weight``, ``left``) in which any two similar documents meet, from all their values.
@@ -68,7 +71,7 @@ def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def whole_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Input of ``rarest``: every shingle of the documents."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in (part for whole in batches for part in slices(whole, limit=SLICE)):
             words = Words(batch.column("text"), LOWER)
             values, rows = row_shingles(words, words.hashes(), size)
             n = np.diff(rows)
@@ -86,7 +89,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
              .join(docs.withColumnsRenamed({"id": "b", "text": "right"}), "b").select("a", "b", "left", "right"))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for some in slices(whole, "left") for part in slices(some, "right")):
+        for batch in (part for whole in batches for some in slices(whole, "left", SLICE) for part in slices(some, "right", SLICE)):
             sides = []
             for column in ("left", "right"):
                 words = Words(batch.column(column), LOWER)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_frames.llm.links import linked, rarest
+from telemetry_frames.llm.links import SLICE, linked, rarest
 from telemetry_frames.llm.store import stored
 from telemetry_frames.llm.words import LOWER, Words, mix, row_shingles, slices
 
@@ -30,7 +30,7 @@ MARGIN = 4.5
 def sketches(docs: DataFrame, size: int, k: int) -> DataFrame:
     """``id``, number of distinct shingles ``n``, two checksums of the whole set, and its ``k`` smallest hashes."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in (part for whole in batches for part in slices(whole, limit=SLICE)):
             words = Words(batch.column("text"), LOWER)
             values, rows = row_shingles(words, words.hashes(), size)
             n = np.diff(rows)

@@ -33,6 +33,8 @@ def slices(batch: pa.RecordBatch, text_col: str = "text", limit: int = 4 << 20)
         end = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + limit, "right")))
         yield batch.slice(at, end - at)
         at = end
+    # Python workers serve many tasks; without this, Arrow keeps the memory of the largest batch for good.
+    pa.default_memory_pool().release_unused()
 
 
 class Words:
