@@ -39,33 +39,36 @@ def merge_buckets(parts: DataFrame) -> DataFrame:
     )
 
 
-def expand_buckets(buckets: DataFrame, step_micros: int, kinds=("counter", "meter", "gauge"),
-                   start: DataFrame | None = None) -> DataFrame:
-    """Grid rows from merged buckets: each instrument from its first bucket to its emitter's last.
+def value_stretches(buckets: DataFrame, kinds=("counter", "meter", "gauge"), start: DataFrame | None = None) -> DataFrame:
+    """Stretches of grid points (``first`` to ``last``) with one ``value``, from merged buckets: each instrument from its first bucket to its emitter's last.
 
     ``buckets`` holds every kind, so the emitter's last bucket counts all of them.
     Counters and meters carry the running sum, gauges the latest value. With
     ``start`` (``emitter_id, raw_name, kind, _from``), only grid points from
-    ``_from`` on are generated: running values still use the whole history, but
-    nothing before the first point that can have changed is expanded.
+    ``_from`` on are covered: running values still use the whole history, but
+    nothing before the first point that can have changed is given.
     """
     last = buckets.groupBy("emitter_id").agg(F.max("k").alias("_last_k"))
     rows = buckets.filter(F.col("kind").isin(*kinds))
     w = Window.partitionBy(*SERIES).orderBy("k")
     running = rows.withColumn(
-        "_value",
+        "value",
         F.when(F.col("kind") == "gauge", F.col("latest.value"))
         .otherwise(F.sum("s").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))),
     ).withColumn("_next_k", F.lead("k").over(w))
     spread = running.join(last, "emitter_id").withColumn(
-        "_until", F.coalesce(F.col("_next_k") - 1, F.col("_last_k")))
-    lower = F.col("k")
+        "last", F.coalesce(F.col("_next_k") - 1, F.col("_last_k")))
+    first = F.col("k")
     if start is not None:
-        spread = spread.join(start, list(SERIES)).filter(F.col("_until") >= F.col("_from"))
-        lower = F.greatest(F.col("k"), F.col("_from"))
-    out = spread.select(*SERIES, F.explode(F.sequence(lower, F.col("_until"))).alias("_g"), "_value")
-    return out.select(*SERIES, F.col("_g").alias("k"), bucket_end("_g", step_micros).alias("snapshot_ts"),
-                      F.col("_value").alias("value"))
+        spread = spread.join(start, list(SERIES)).filter(F.col("last") >= F.col("_from"))
+        first = F.greatest(F.col("k"), F.col("_from"))
+    return spread.select(*SERIES, first.alias("first"), "last", "value")
+
+
+def expand_stretches(stretches: DataFrame, step_micros: int) -> DataFrame:
+    """One row per grid point of every stretch."""
+    out = stretches.select(*SERIES, F.explode(F.sequence("first", "last")).alias("k"), "value")
+    return out.select(*SERIES, "k", bucket_end("k", step_micros).alias("snapshot_ts"), "value")
 
 
 def cumulative_on_grid(obs: DataFrame, step_micros: int, kinds=("counter", "meter", "gauge")) -> DataFrame:
@@ -74,7 +77,7 @@ def cumulative_on_grid(obs: DataFrame, step_micros: int, kinds=("counter", "mete
     Counters and meters: sum of values with ``ts`` before the bucket end.
     Gauges: value of the latest such row (greatest ``ts``, then ``seq``).
     """
-    grid = expand_buckets(bucket_aggregates(obs, step_micros), step_micros, kinds)
+    grid = expand_stretches(value_stretches(bucket_aggregates(obs, step_micros), kinds), step_micros)
     return grid.drop("k")
 
 

@@ -5,20 +5,29 @@ partial bucket aggregates. For each batch, only processes that received data
 are recomputed, from their merged buckets (one row per non-empty period, not
 per observation), and only grid points that can have changed are written:
 from the earliest period of the batch's rows for each series, and for all of
-the process's series from the period after its previous last one. Readers
-take the last written version of each ``(series, snapshot_ts)``.
+the process's series from the period after its previous last one. They are
+written as stretches of periods with one value, so a quiet series costs one row and not one
+per period. Readers take the last written version of each ``(series, snapshot_ts)``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from telemetry_frames.operators.snapshots import SERIES, bucket_aggregates, expand_buckets, merge_buckets
+from telemetry_frames.operators.snapshots import SERIES, bucket_aggregates, expand_stretches, merge_buckets, value_stretches
 from telemetry_frames.streaming.ingest import store_batch
-from telemetry_frames.streaming.state import CompactedLog, append_once, latest_version, read_state
+from telemetry_frames.streaming.state import CompactedLog, append_once, read_state
 
-OUTPUT_KEY = [*SERIES, "snapshot_ts"]
+
+def latest_stretches(out: DataFrame) -> DataFrame:
+    """What holds of the stretches written by all batches, without overlaps.
+
+    A batch writes a series from some period on to the end, so the later batches cut the earlier ones' stretches short.
+    """
+    later = Window.partitionBy(*SERIES).orderBy(F.col("batch_id").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    kept = out.withColumn("last", F.least("last", F.min("first").over(later) - 1))
+    return kept.filter(F.col("first") <= F.col("last")).drop("batch_id")
 
 
 def merge_bucket_state(parts: DataFrame) -> DataFrame:
@@ -35,7 +44,7 @@ class SnapshotStream:
         self.clean = f"{state_dir}/observations"
         self.quarantine = f"{state_dir}/quarantine"
         self.buckets = CompactedLog(f"{state_dir}/buckets", merge_bucket_state, compact_every, keep_batch=True)
-        self.output = f"{state_dir}/snapshots"
+        self.output = f"{state_dir}/stretches"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -59,13 +68,12 @@ class SnapshotStream:
                  .join(prev_last, "emitter_id", "left")
                  .select(*SERIES, F.least(F.coalesce("_first_new", big), F.coalesce("_after_prev", big))
                          .alias("_from")))
-        changed = expand_buckets(merge_buckets(mine.drop("batch_id")), self.period, start=start)
-        append_once(changed.select(*SERIES, "snapshot_ts", "value"), self.output, batch_id)
+        append_once(value_stretches(merge_buckets(mine.drop("batch_id")), start=start), self.output, batch_id)
         self.buckets.maybe_compact(spark, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame | None:
         out = read_state(spark, self.output)
-        return None if out is None else latest_version(out, OUTPUT_KEY)
+        return None if out is None else expand_stretches(latest_stretches(out), self.period).drop("k")
 
     def start(self, observations: DataFrame, checkpoint: str, trigger: dict | None = None):
         writer = observations.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)

@@ -3,12 +3,14 @@
 import tempfile
 from datetime import datetime
 
+from telemetry_frames.operators.snapshots import periodic_snapshots
 from telemetry_frames.plans.gateway import upsert_published_series
 from telemetry_frames.plans.report import ReportInputs
 from telemetry_frames.schema import JMX_CONFIGS, PUBLISHED_SERIES
-from telemetry_frames.sources.ingest import ingest_mbean_dumps
+from telemetry_frames.sources.ingest import ingest_mbean_dumps, ingest_observations
 from telemetry_frames.streaming.dumps import DumpStream
 from telemetry_frames.streaming.report import ReportStream, unified_stream
+from telemetry_frames.streaming.snapshots import SnapshotStream
 
 from builders import emitters, mbeans, observations, properties
 from frames import spark_rows
@@ -47,3 +49,16 @@ def test_a_report_that_becomes_empty_or_only_later_replaces_the_old_one(spark):
         assert {r.emitter_id for r in want.collect()} == ({1, 2} if batch == 0 else {2})
         published = upsert_published_series(held, want, datetime(2026, 11, 9)).drop("pushed_at")
         assert spark_rows(stream.published_result(spark).drop("pushed_at")) == spark_rows(published)
+
+
+def test_a_quiet_series_costs_one_stored_row_and_still_has_every_period(spark):
+    # The second batch brings a late row for the quiet counter and two more hours of the busy one.
+    first = [(1, "quiet", "counter", 0, 0, 1.0), (1, "quiet", "counter", 500, 1, 2.0), (1, "busy", "gauge", 7200, 2, 5.0)]
+    second = [(1, "quiet", "counter", 250, 3, 4.0), (1, "busy", "gauge", 14400, 4, 6.0)]
+    stream = SnapshotStream(folder())
+    for number, rows in enumerate((first, second, [])):
+        stream.process(observations(spark, rows), number)
+    want = periodic_snapshots(ingest_observations(observations(spark, first + second)).clean)
+    assert want.count() > 2000
+    assert spark_rows(stream.result(spark)) == spark_rows(want, stream.result(spark).columns)
+    assert spark.read.parquet(stream.output).count() < 10
