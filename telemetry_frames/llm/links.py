@@ -58,14 +58,17 @@ def rarest(values: DataFrame) -> DataFrame:
 
 
 def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` with an id in the only column of ``ids``, and a few others, chosen where they are read: a join would send all texts about."""
+    """``docs`` with an id in the only column of ``ids``, and a few others, chosen where they are read: a join would send all texts about.
+
+    They are stored, so later steps read only them, and no task runs this choice and the comparison of texts at once.
+    """
     known = key_set(ids.select(F.xxhash64(ids.columns[0]).alias("key")))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.select(["id", "text"]).filter(pa.array(known.may_have(batch.column("key").to_numpy())))
 
-    return docs.select("id", "text", F.xxhash64("id").alias("key")).mapInArrow(keep, docs.select("id", "text").schema)
+    return stored(docs.select("id", "text", F.xxhash64("id").alias("key")).mapInArrow(keep, docs.select("id", "text").schema))
 
 
 def whole_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
