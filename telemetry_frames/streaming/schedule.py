@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetry_frames import storage
 from telemetry_frames.operators.schedule import INSTRUMENT, report_slots, scheduled_reports, slot_updates
 from telemetry_frames.streaming.ingest import store_batch
 from telemetry_frames.streaming.state import CompactedLog
@@ -23,7 +24,8 @@ class ScheduleStream:
     """
 
     def __init__(self, state_dir: str, schedule: DataFrame, compact_every: int = 20):
-        self.schedule = schedule
+        # Joined to every observation, which needn't be shuffled for it.
+        self.schedule = storage.broadcast_if_small(schedule)
         self.clean, self.quarantine = f"{state_dir}/observations", f"{state_dir}/quarantine"
         self.updates = CompactedLog(f"{state_dir}/updates", merge_updates, compact_every)
 

@@ -4,6 +4,7 @@ import random
 import tempfile
 from datetime import timedelta
 
+from telemetry_frames import storage
 from telemetry_frames.operators.schedule import report_slots, scheduled_reports, slot_updates
 from telemetry_frames.streaming.schedule import ScheduleStream
 
@@ -57,3 +58,11 @@ def test_batches_and_replays_change_nothing(spark):
     ScheduleStream(state, schedule, compact_every=2).process(parts[-1], 2)
     found = ScheduleStream(state, schedule).result(spark, log, at(200))
     assert sorted(map(tuple, found.collect())) == expected(rows, events, timedelta(seconds=200))
+
+
+def test_observations_are_not_shuffled_to_find_their_period(spark):
+    rows, _, schedule = tables(spark)
+    stream = ScheduleStream(tempfile.mkdtemp(prefix="run-", dir="/tmp"), storage.materialize(schedule))
+    plan = report_slots(observations(spark, rows), stream.schedule)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert "SortMergeJoin" in report_slots(observations(spark, rows), storage.broadcast_if_small(storage.materialize(schedule), rows=3))._jdf.queryExecution().executedPlan().toString()
